@@ -105,6 +105,34 @@ class TableStore:
             if self._fs.exists(marker):
                 self._fs.rename(marker, self._Path(f"{self._table_dir(name)}/{v}/_DROPPED"))
 
+    # -- append-only tables ---------------------------------------------------
+    def _batches(self, name: str) -> list[str]:
+        d = self._Path(self._table_dir(name))
+        if not self._fs.exists(d):
+            return []
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(d) if s.isDirectory())
+        return [
+            f"{self._table_dir(name)}/{n}" for n in names
+            if n.startswith("b-") and self._fs.exists(self._Path(f"{self._table_dir(name)}/{n}/{_MARKER}"))
+        ]
+
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add ``df`` as one committed batch of append-only table ``name``.
+
+        A batch is visible only once its write has committed, so a stopped
+        append leaves nothing behind that readers would see.
+        """
+        stamp = f"{time.time_ns():020d}"
+        df.write.parquet(f"{self._table_dir(name)}/b-{stamp}-{uuid.uuid4().hex[:8]}")
+
+    def read_batches(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """All committed batches of append-only table ``name``, or None."""
+        paths = self._batches(name)
+        if not paths:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
+
     def register_views(self) -> list[str]:
         """Expose every complete table as a temporary view under its name."""
         names = self.tables()
