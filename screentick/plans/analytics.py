@@ -8,8 +8,7 @@ partition by ticker, one row per ticker and day after the staging load.
 
 from __future__ import annotations
 
-from itertools import combinations
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -235,51 +234,81 @@ def sector_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_volatility(Staged(spark, data_dir).fact_sector_returns)
 
 
-# Pair aggregates computed in one pass over the day-by-sector table; larger
-# sector sets are processed in several passes of this many pairs each.
-PAIRS_PER_PASS = 400
+_PAIR_SCHEMA = (
+    "Sector_A bigint, Sector_B bigint, n double, sx double, sy double, sxx double, syy double, sxy double, "
+    "xmin double, xmax double, ymin double, ymax double"
+)
+
 
+def _pair_sums(ids: list[int]):
+    """Per partition of the day-by-sector table: masked sums for every sector pair.
 
-def return_correlation(returns: DataFrame, pairs_per_pass: int = PAIRS_PER_PASS) -> DataFrame:
+    For the days where both sectors have a value: count, sums, sums of
+    squares and of products, and the value range (to detect zero variance
+    exactly). One row per pair and partition leaves each task.
+    """
+    import numpy as np
+
+    cols = [str(i) for i in ids]
+    upper = np.triu_indices(len(ids), k=1)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            both = m[:, :, None] & m[:, None, :]
+            xa = np.broadcast_to(x[:, :, None], both.shape)
+            xb = np.broadcast_to(x[:, None, :], both.shape)
+            stats = {
+                "n": mf.T @ mf, "sx": x0.T @ mf, "sy": mf.T @ x0,
+                "sxx": (x0 * x0).T @ mf, "syy": mf.T @ (x0 * x0), "sxy": x0.T @ x0,
+                "xmin": np.where(both, xa, np.inf).min(axis=0), "xmax": np.where(both, xa, -np.inf).max(axis=0),
+                "ymin": np.where(both, xb, np.inf).min(axis=0), "ymax": np.where(both, xb, -np.inf).max(axis=0),
+            }
+            out = {"Sector_A": np.array(ids)[upper[0]], "Sector_B": np.array(ids)[upper[1]]}
+            out.update({k: v[upper] for k, v in stats.items()})
+            yield pd.DataFrame(out)
+
+    return run
+
+
+def return_correlation(returns: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of sectors over their common days.
 
     The facts are pivoted to one row per day and one column per sector; each
-    pair is then two built-in aggregates (``corr`` and a paired count) over
-    those rows, so no per-day pairs are ever materialised.
+    task turns its days into masked sums for all sector pairs with a few
+    matrix products, and Spark adds those partial sums per pair. No per-day
+    pair rows are materialised, and the work grows with days x sectors^2 /
+    partitions per task.
     """
     values = returns.where(F.col("Price_Change_Percent").isNotNull())
     ids_df = values.select("Sector_ID").distinct()
-    if not has_at_most(ids_df, 10_000):
-        raise ValueError("more than 10,000 sectors; pairwise correlation output would be too large")
+    if not has_at_most(ids_df, 2_000):
+        raise ValueError("more than 2,000 sectors; the pairwise output would exceed two million rows")
     ids = sorted(r[0] for r in ids_df.collect())
+    if len(ids) < 2:
+        return returns.sparkSession.createDataFrame([], "Sector_A bigint, Sector_B bigint, Days bigint, Correlation double")
     wide = values.groupBy("Date").pivot("Sector_ID", ids).agg(F.first("Price_Change_Percent"))
-    names = {i: str(i) for i in ids}
-    pairs = list(combinations(ids, 2))
-    parts = []
-    for start in range(0, len(pairs), pairs_per_pass):
-        chunk = pairs[start:start + pairs_per_pass]
-        aggs = []
-        for a, b in chunk:
-            x, y = F.col(f"`{names[a]}`"), F.col(f"`{names[b]}`")
-            both = x.isNotNull() & y.isNotNull()
-            aggs += [F.count(F.when(both, 1)).alias(f"n_{a}_{b}"), F.corr(x, y).alias(f"c_{a}_{b}")]
-        row = wide.agg(*aggs)
-        stacked = F.array(*[
-            F.struct(F.lit(a).cast("bigint").alias("Sector_A"), F.lit(b).cast("bigint").alias("Sector_B"),
-                     F.col(f"n_{a}_{b}").cast("bigint").alias("Days"), F.col(f"c_{a}_{b}").alias("Correlation"))
-            for a, b in chunk
-        ])
-        parts.append(row.select(F.inline(stacked)))
-    if not parts:
-        return returns.sparkSession.createDataFrame(
-            [], "Sector_A bigint, Sector_B bigint, Days bigint, Correlation double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    corr = F.col("Correlation")
-    return out.where(F.col("Days") >= 1).select(
-        "Sector_A", "Sector_B", "Days", F.when((F.col("Days") >= 2) & ~F.isnan(corr), corr).alias("Correlation")
+    wide = wide.select(*[F.col(f"`{i}`").cast("double").alias(str(i)) for i in ids])
+    partial = wide.mapInPandas(_pair_sums(ids), _PAIR_SCHEMA)
+    total = partial.groupBy("Sector_A", "Sector_B").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
+        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
+    )
+    n = F.col("n")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    varies = (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
+    corr = F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
+    return total.where(n >= 1).select(
+        "Sector_A", "Sector_B", n.cast("bigint").alias("Days"),
+        F.when((n >= 2) & varies & (vx > 0) & (vy > 0), corr).alias("Correlation"),
     )
 
 

@@ -82,12 +82,12 @@ WITH lines AS (
   WHERE Day IS NOT NULL AND Stock_ID IN (SELECT Symbol FROM sector_map WHERE Symbol IS NOT NULL)
 )
 SELECT Stock_ID, Day AS Date,
-       CASE WHEN isnan(Open) THEN NULL ELSE Open END AS Open,
-       CASE WHEN isnan(High) THEN NULL ELSE High END AS High,
-       CASE WHEN isnan(Low) THEN NULL ELSE Low END AS Low,
-       CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close,
-       CASE WHEN isnan(Adj_Close) THEN NULL ELSE Adj_Close END AS Adj_Close,
-       CAST(CASE WHEN isnan(Volume) THEN NULL ELSE Volume END AS BIGINT) AS Volume
+       CASE WHEN lower(CAST(Open AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE Open END AS Open,
+       CASE WHEN lower(CAST(High AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE High END AS High,
+       CASE WHEN lower(CAST(Low AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE Low END AS Low,
+       CASE WHEN lower(CAST(Close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE Close END AS Close,
+       CASE WHEN lower(CAST(Adj_Close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE Adj_Close END AS Adj_Close,
+       CAST(CASE WHEN lower(CAST(Volume AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE Volume END AS BIGINT) AS Volume
 FROM ranked WHERE rn = 1
 """
 

@@ -201,7 +201,7 @@ PRICE_REVISIONS_SQL = with_views(
     WITH l AS (
       SELECT DISTINCT file_path, fetched_at, line_no,
              regexp_extract(file_path, '^stocks/([^/]+)\\.csv$', 1) AS Stock_ID,
-             TRY_CAST(Date AS DATE) AS Day, CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close
+             TRY_CAST(Date AS DATE) AS Day, CASE WHEN lower(CAST(Close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE Close END AS Close
       FROM price_lines
       WHERE regexp_full_match(file_path, '^stocks/[^/]+\\.csv$')
         AND regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(Date AS DATE) IS NOT NULL
