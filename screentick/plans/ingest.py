@@ -43,9 +43,9 @@ def candidate_price_lines(price_lines: DataFrame, sector_map: DataFrame) -> Data
 
     Adds ``Stock_ID`` and the parsed ``Day``; keeps the line identity columns.
     """
-    lines = price_lines.withColumn("Stock_ID", stock_file_ticker("file_path")).where(
-        F.col("Stock_ID").isNotNull()
-    )
+    # The prefix test is pushed into the Parquet scan; the exact pattern follows.
+    lines = price_lines.where(F.col("file_path").startswith("stocks/") & F.col("Date").isNotNull())
+    lines = lines.withColumn("Stock_ID", stock_file_ticker("file_path")).where(F.col("Stock_ID").isNotNull())
     allow = broadcast_if_small(allowed_symbols(sector_map)).withColumnRenamed("Symbol", "Stock_ID")
     lines = lines.join(allow, "Stock_ID", "left_semi")
     return lines.withColumn("Day", iso_date("Date")).where(F.col("Day").isNotNull())
