@@ -94,17 +94,6 @@ class TableStore:
         """Create ``name`` with ``schema`` and no rows unless it exists."""
         return self.create_if_absent(self.spark.createDataFrame([], schema), name)
 
-    def drop(self, name: str) -> None:
-        """Hide every version of ``name`` by writing nothing newer; data is kept.
-
-        Versions are left on disk (they may be read concurrently); dropping
-        marks the table absent with an empty tombstone version lacking data.
-        """
-        for v in self._versions(name):
-            marker = self._Path(f"{self._table_dir(name)}/{v}/{_MARKER}")
-            if self._fs.exists(marker):
-                self._fs.rename(marker, self._Path(f"{self._table_dir(name)}/{v}/_DROPPED"))
-
     # -- append-only tables ---------------------------------------------------
     def _batches(self, name: str) -> list[str]:
         d = self._Path(self._table_dir(name))
