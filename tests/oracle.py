@@ -70,3 +70,8 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, *, ordered:
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (g, e)
             else:
                 assert a == b, (g, e)
+
+
+def sorted_rows(pdf: pd.DataFrame) -> list[tuple]:
+    """Rows of ``pdf`` normalised and sorted (NULLs sort apart from values)."""
+    return sorted(rows_of(pdf), key=_key)
