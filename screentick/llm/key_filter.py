@@ -20,23 +20,31 @@ BITS = 26
 
 
 def key_filter(keys: DataFrame, column: str | Column) -> np.ndarray:
-    """Bit table of a column of 64-bit hashes: at most ``2**BITS / 8`` bytes."""
-    slot = F.shiftrightunsigned(keys[column] if isinstance(column, str) else column, 64 - BITS)
+    """Bit table of a column of 64-bit hashes: ``2**BITS / 8`` bytes.
+
+    Each key sets two bits, which different parts of its hash choose.
+    """
+    hashed = keys[column] if isinstance(column, str) else column
+    mask = (1 << BITS) - 1
+    slots = F.array(*(F.shiftrightunsigned(hashed, 64 - BITS * i).bitwiseAND(mask) for i in (1, 2)))
     bits = (
-        keys.select(slot.alias("slot"))
+        keys.select(F.explode(slots).alias("slot"))
         .groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     table = np.zeros(1 << (BITS - 6), np.uint64)
-    table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each 64-bit hash, whether it may be among the table's keys."""
-    slot = hashes.view(np.uint64) >> np.uint64(64 - BITS)
-    return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    found = np.ones(len(hashes), bool)
+    for i in (1, 2):
+        slot = (hashes.view(np.uint64) >> np.uint64(64 - BITS * i)) & np.uint64((1 << BITS) - 1)
+        found &= (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:

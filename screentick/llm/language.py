@@ -91,7 +91,8 @@ def train_language_model(rows: DataFrame, most_rows: int = MOST_TRAINING_ROWS) -
         .mapInArrow(counts, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     langs = sorted(table["lang"].unique())
     sums = np.full((len(langs), 1 << BUCKET_BITS), SMOOTHING)
