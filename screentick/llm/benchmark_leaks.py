@@ -34,7 +34,7 @@ _UNITS = frozenset(
 )
 _NUMBER = re.compile(r"[^\w]*\d[\d.,:/-]*(?:st|nd|rd|th|%)?[^\w]*")
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-_MOST_KNOWN = 1 << 20
+_MOST_KNOWN = 1 << 17
 
 _NAME, _NUMERIC, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 

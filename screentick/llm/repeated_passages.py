@@ -111,9 +111,9 @@ def _candidate_windows(docs: DataFrame, window: int, shared: np.ndarray) -> Data
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Windows whose words also stand in a document with a smaller id.
 
-    One row per document that has any: ``doc_id``, ``text_key`` and the places
-    of their first words, ``places``. Rows without an id are left alone and
-    count for no other.
+    One row per document that has any: ``doc_id`` and ``found``, the places of
+    their first words for each text with that id. Rows without an id are left
+    alone and count for no other.
     """
     docs = id_and_text(docs).filter("doc_id is not null")
 
@@ -125,9 +125,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     shared = key_filter(in_two(_anchor_hashes(docs, window)), "hash")
     windows = _candidate_windows(docs, window, shared)
     repeated = windows.join(in_two(windows), "hash").filter("doc_id > first_id")
-    return repeated.groupBy("doc_id", F.shiftright("place", 32).alias("text_key")).agg(
+    by_text = repeated.groupBy("doc_id", F.shiftright("place", 32).alias("text_key")).agg(
         F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("places")
     )
+    return by_text.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "places")).alias("found"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -141,38 +142,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     found = stored(repeated_windows(docs, window), "repeated-windows")
     may_change = may_hold_column(docs.sparkSession, key_filter(found, F.xxhash64("doc_id")))
 
-    @F.pandas_udf("long")
-    def text_key(texts: pd.Series) -> pd.Series:
-        data, borders = ta.text_bytes(pa.array(texts, pa.string()))
-        parts = [
-            _Words(data[borders[a] : borders[b]], borders[a : b + 1] - borders[a]).text_keys() for a, b in ta.slices(borders)
-        ]
-        return pd.Series(np.concatenate(parts or [np.zeros(0, np.int64)]))
-
     @F.pandas_udf("text string, n_removed long")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = [_cut(text, at, window) for text, at in zip(texts, places)]
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        rows = [_cut(text, at, window) for text, at in zip(texts, found)]
         return pd.DataFrame(rows, columns=["text", "n_removed"])
 
     doubtful = may_change(F.xxhash64(F.col("doc_id").cast("long")))
     same = docs.filter(~doubtful).withColumn("n_removed", F.lit(0).cast("long"))
-    ids = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("places").alias("_places"))
+    ids = found.select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
     changed = (
         docs.filter(doubtful)
-        .withColumn("_own_key", text_key("text"))
-        .join(ids, (F.col("doc_id") == F.col("_id")) & (F.col("_own_key") == F.col("_key")), "left")
-        .withColumn("_cut", cut("text", "_places"))
+        .join(ids, F.col("doc_id") == F.col("_id"), "left")
+        .withColumn("_cut", cut("text", "_found"))
         .withColumn("text", F.col("_cut.text"))
         .withColumn("n_removed", F.col("_cut.n_removed"))
     )
     return same.unionByName(changed.select(same.columns))
 
 
-def _cut(text: str | None, places, window: int) -> tuple[str | None, int]:
-    if text is None or places is None or not len(places):
+def _cut(text: str | None, found, window: int) -> tuple[str | None, int]:
+    if text is None or found is None:
         return text, 0
     data = np.frombuffer(text.encode(), np.uint8)
-    starts, ends, _ = ta.find_words(data, np.array([0, len(data)]))
+    words = _Words(data, np.array([0, len(data)]))
+    key = words.text_keys()[0]
+    places = next((x["places"] for x in found if x["text_key"] == key), None)
+    if places is None:
+        return text, 0
+    starts = words.starts
     edges = np.zeros(len(starts) + 1, np.int64)
     np.add.at(edges, np.asarray(places), 1)
     np.add.at(edges, np.asarray(places) + window, -1)

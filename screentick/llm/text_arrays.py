@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes, so words can be found and hashed
 for all texts at once, without a Python string per word. Work is cut into
-slices of a few megabytes (always at text borders), which bounds the memory of
+slices of about a megabyte (always at text borders), which bounds the memory of
 the temporary arrays; only a single longer text makes a longer slice.
 
 A word is a run of bytes other than space and the controls 0x09 to 0x0D.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
@@ -72,12 +72,17 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def slices(borders: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about ``size`` bytes together, at least one text each."""
+    """Ranges of texts of about ``size`` bytes together, at least one text each.
+
+    Afterwards Arrow's unused memory is given back, as Spark keeps Python
+    processes for later tasks.
+    """
     first = 0
     while first < len(borders) - 1:
         last = max(first + 1, int(np.searchsorted(borders, borders[first] + size, "right")) - 1)
         yield first, last
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

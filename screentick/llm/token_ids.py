@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from screentick.llm import text_arrays as ta
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-SLOT_BITS = 21
-MOST_KEPT_IDS = 1 << 24
+SLOT_BITS = 20
+MOST_KEPT_IDS = 1 << 22
 
 _JOINED = 300
 
@@ -131,7 +131,7 @@ class PieceEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
         if self._used + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids[: self._used], np.zeros(self._used + 2 * len(ids), np.uint32)])
+            self._ids = np.concatenate([self._ids[: self._used], np.zeros(self._used // 4 + 2 * len(ids), np.uint32)])
         start = self._used
         self._used += len(ids)
         self._ids[start : self._used] = ids
