@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly four, two and two ASCII digits joined by hyphens, nothing around them.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A per-ticker price file: folder stocks, a non-empty name, lower-case .csv.
-STOCK_FILE_PATTERN = r"^stocks/([^/]+)\.csv$"
+STOCK_FILE_PATTERN = r"\Astocks/([^/]+)\.csv\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -51,13 +51,13 @@ def stock_file_ticker(path: str | Column) -> Column:
 
 def file_stem(path: str | Column) -> Column:
     """File name without its folder and without a final ``.csv`` extension."""
-    name = F.regexp_extract(col_(path), r"([^/]*)$", 1)
-    return F.regexp_replace(name, r"\.csv$", "")
+    name = F.regexp_extract(col_(path), r"([^/]*)\z", 1)
+    return F.regexp_replace(name, r"\.csv\z", "")
 
 
 def title_key(title: str | Column) -> Column:
     """Title with outer white space removed, inner runs made one space, lower case."""
-    squeezed = F.regexp_replace(col_(title), r"\s+", " ")
+    squeezed = F.regexp_replace(col_(title), r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(squeezed, r"^ | $", ""))
 
 

@@ -7,9 +7,6 @@ are fixed even if a task is retried); each partition's size is counted, and
 a row's number is its partition's offset plus its place in the partition.
 Only one count per partition reaches the driver-side plan, as a broadcast
 table of at most ``num_partitions`` rows.
-
-Small inputs, proven small by a bounded count, take the direct window path,
-which is cheaper than the extra materialisation.
 """
 
 from __future__ import annotations
@@ -19,10 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screentick.session import cut_lineage, has_at_most
-
-# Inputs up to this many rows are numbered with one window in one task.
-SINGLE_TASK_ROWS = 200_000
+from screentick.session import cut_lineage
 
 _PID, _MID, _OFFSET = "__pid", "__mid", "__offset"
 
@@ -36,7 +30,6 @@ def assign_row_ids(
     order: Sequence[str | Column],
     id_col: str,
     *,
-    single_task_rows: int = SINGLE_TASK_ROWS,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Number rows 1..N in ``order`` (ties in any order), without gaps.
@@ -45,9 +38,6 @@ def assign_row_ids(
     order key is unique.
     """
     ordered = _order_columns(order)
-    if has_at_most(df, single_task_rows):
-        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*ordered)).cast("bigint"))
-
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered))
     tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())

@@ -2,8 +2,8 @@
 
 Tags travel as ``array<string>`` inside the plans; the long view is an
 ``posexplode`` and the wide view one ``select`` of ``array_contains`` flags,
-so no Python runs per row. Only the tag vocabulary, which is bounded and
-checked against ``max_tags``, is ever brought back to build the wide schema.
+so no Python runs per row. Only the tag vocabulary is brought back, since each
+tag becomes a column name of the wide view.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from screentick.operators.keys import assign_row_ids
 # Genres are joined by exactly a comma and a space in the catalogue.
 GENRE_DELIMITER = ", "
 
-# Largest vocabulary turned into columns of a wide view.
-DEFAULT_MAX_TAGS = 500
-
 
 def split_tags(c: str, delimiter: str = GENRE_DELIMITER):
     """Split text on an exact delimiter; empty tokens dropped, NULL gives []."""
@@ -76,11 +73,8 @@ def tag_flags(
     *,
     prefix: str = "",
     drop_tags: bool = True,
-    max_tags: int = DEFAULT_MAX_TAGS,
 ) -> DataFrame:
     """Append one 0/1 int column per tag, in the given order, in one projection."""
-    if len(tags) > max_tags:
-        raise ValueError(f"{len(tags)} tags exceed the limit of {max_tags} flag columns")
     base = [c for c in df.columns if not (drop_tags and c == tags_col)]
     names = check_flag_names(tags, base, prefix)
     flags = [
@@ -90,9 +84,6 @@ def tag_flags(
     return df.select(*[F.col(c) for c in base], *flags)
 
 
-def vocabulary_in_order(vocab: DataFrame, tag_name: str = "Genre", max_tags: int = DEFAULT_MAX_TAGS) -> list[str]:
-    """Bring back the (bounded) ordered vocabulary; raise beyond ``max_tags``."""
-    rows = vocab.orderBy("Order_No").select(tag_name).limit(max_tags + 1).collect()
-    if len(rows) > max_tags:
-        raise ValueError(f"more than {max_tags} distinct tags; refusing to build a wide view")
-    return [r[0] for r in rows]
+def vocabulary_in_order(vocab: DataFrame, tag_name: str = "Genre") -> list[str]:
+    """Bring back the ordered vocabulary, whose tags become column names."""
+    return [r[0] for r in vocab.orderBy("Order_No").select(tag_name).collect()]

@@ -24,7 +24,6 @@ from screentick.plans.models import (
 )
 from screentick.plans.sql import with_views
 from screentick.plans.staging import Staged
-from screentick.session import broadcast_if_small, has_at_most
 
 _FACT_VIEWS = dict(stocks=LATEST_PRICE_PER_TICKER_DAY_SQL, Dim_Company_Sector=COMPANY_DIMENSION_SQL)
 
@@ -104,7 +103,7 @@ def sector_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- membership and calendar activity ---------------------------------------------
 
 def membership_summary(companies: DataFrame, stocks: DataFrame) -> DataFrame:
-    priced = broadcast_if_small(stocks.select(F.col("Stock_ID").alias("Symbol")).distinct().withColumn("__p", F.lit(True)))
+    priced = stocks.select(F.col("Stock_ID").alias("Symbol")).distinct().withColumn("__p", F.lit(True))
     joined = companies.join(priced, "Symbol", "left")
     grouped = joined.groupBy("Sector_ID", "Sector_Name").agg(
         F.count(F.lit(1)).alias("Company_Rows"),
@@ -286,10 +285,7 @@ def return_correlation(returns: DataFrame) -> DataFrame:
     partitions per task.
     """
     values = returns.where(F.col("Price_Change_Percent").isNotNull())
-    ids_df = values.select("Sector_ID").distinct()
-    if not has_at_most(ids_df, 2_000):
-        raise ValueError("more than 2,000 sectors; the pairwise output would exceed two million rows")
-    ids = sorted(r[0] for r in ids_df.collect())
+    ids = sorted(r[0] for r in values.select("Sector_ID").distinct().collect())
     if len(ids) < 2:
         return returns.sparkSession.createDataFrame([], "Sector_A bigint, Sector_B bigint, Days bigint, Correlation double")
     wide = values.groupBy("Date").pivot("Sector_ID", ids).agg(F.first("Price_Change_Percent"))
@@ -333,7 +329,7 @@ def relative_returns(returns: DataFrame, stocks: DataFrame, benchmark: str = "BR
     bench = daily_returns(stocks.where(F.col("Stock_ID") == benchmark)).select(
         "Date", F.col("Return_Pct").alias("Benchmark_Return")
     )
-    joined = returns.join(broadcast_if_small(bench), "Date", "left")
+    joined = returns.join(bench, "Date", "left")
     return joined.select(
         "Date", "Sector_ID", F.col("Price_Change_Percent").alias("Sector_Return"), "Benchmark_Return",
         (F.col("Price_Change_Percent") - F.col("Benchmark_Return")).alias("Excess_Return"),

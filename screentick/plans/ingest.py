@@ -25,7 +25,7 @@ from screentick.functions.columns import (
 from screentick.operators.keys import assign_row_ids
 from screentick.operators.tags import split_tags, tag_flags, tag_vocabulary, vocabulary_in_order
 from screentick.schemas import CATALOGUE_FIELDS, STOCKS
-from screentick.session import broadcast_if_small, scratch_path
+from screentick.session import scratch_path
 from screentick.sinks.store import TableStore
 from screentick.sources import raw
 
@@ -46,7 +46,7 @@ def candidate_price_lines(price_lines: DataFrame, sector_map: DataFrame) -> Data
     # The prefix test is pushed into the Parquet scan; the exact pattern follows.
     lines = price_lines.where(F.col("file_path").startswith("stocks/") & F.col("Date").isNotNull())
     lines = lines.withColumn("Stock_ID", stock_file_ticker("file_path")).where(F.col("Stock_ID").isNotNull())
-    allow = broadcast_if_small(allowed_symbols(sector_map)).withColumnRenamed("Symbol", "Stock_ID")
+    allow = allowed_symbols(sector_map).withColumnRenamed("Symbol", "Stock_ID")
     lines = lines.join(allow, "Stock_ID", "left_semi")
     return lines.withColumn("Day", iso_date("Date")).where(F.col("Day").isNotNull())
 
@@ -123,14 +123,14 @@ def clean_movies(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def movies_with_flags(movies: DataFrame, max_tags: int = 500) -> DataFrame:
+def movies_with_flags(movies: DataFrame) -> DataFrame:
     """The stored movies table: films plus one 0/1 column per genre token.
 
     Columns follow the tokens' first appearance; tokens differing only in
     case (or clashing with a column) raise, since Spark names ignore case.
     """
-    vocab = vocabulary_in_order(tag_vocabulary(movies, "Movie_ID", "Genres"), max_tags=max_tags)
-    return tag_flags(movies, "Genres", vocab, drop_tags=False, max_tags=max_tags)
+    vocab = vocabulary_in_order(tag_vocabulary(movies, "Movie_ID", "Genres"))
+    return tag_flags(movies, "Genres", vocab, drop_tags=False)
 
 
 # Reference SQL for DuckDB over the raw tables: the cleaned films.

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from screentick.plans.releases import aligned_films, window_returns
 from screentick.plans.staging import Staged
-from screentick.session import broadcast_if_small
 
 CLASSIFIER_GENRES = ("Action", "Adventure", "Comedy", "Drama", "Thriller", "Horror", "Romance", "Science Fiction")
 TEST_BUCKETS = 5  # one film in five is held out
@@ -37,7 +36,7 @@ def direction_samples(films: DataFrame, stocks: DataFrame, returns: DataFrame) -
     day_returns = returns.where(F.col("Price_Change_Percent").isNotNull()).select(
         F.col("Date").alias("Trading_Date"), "Sector_ID", "Price_Change_Percent"
     )
-    joined = aligned.join(broadcast_if_small(day_returns), "Trading_Date")
+    joined = aligned.join(day_returns, "Trading_Date")
     flags = [F.array_contains("Genres", g).cast("double").alias(f"g{i}") for i, g in enumerate(CLASSIFIER_GENRES)]
     return joined.select(
         "Movie_ID", "Sector_ID", *flags,

@@ -17,7 +17,6 @@ from screentick.plans import ingest
 from screentick.plans.models import LISTING_COLUMNS, latest_sector_per_symbol
 from screentick.plans.staging import Staged
 from screentick.schemas import STOCKS
-from screentick.session import broadcast_if_small
 from screentick.sinks.store import TableStore
 
 DEFAULT_KEY_RENAMES = {"PRN": "PRN_1"}
@@ -33,9 +32,7 @@ def add_column_if_missing(store: TableStore, name: str, column: str, dtype: T.Da
 
 def keep_allowed(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Rows whose Symbol is on the allow-list; NULL symbols stay (SQL NOT IN)."""
-    allow = broadcast_if_small(
-        sector_map.where(F.col("Symbol").isNotNull()).select("Symbol").distinct().withColumn("__on", F.lit(True))
-    )
+    allow = sector_map.where(F.col("Symbol").isNotNull()).select("Symbol").distinct().withColumn("__on", F.lit(True))
     joined = listing.join(allow, "Symbol", "left")
     return joined.where(F.col("Symbol").isNull() | F.col("__on")).select(*listing.columns)
 
@@ -46,7 +43,7 @@ def delete_not_allowed(store: TableStore, name: str, sector_map: DataFrame) -> D
 
 def set_sector_names(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Sector_Name from the mapping's last entry per symbol, NULL without a match."""
-    mapping = broadcast_if_small(latest_sector_per_symbol(sector_map).withColumnRenamed("Sector_Name", "__sector"))
+    mapping = latest_sector_per_symbol(sector_map).withColumnRenamed("Sector_Name", "__sector")
     joined = listing.join(mapping, "Symbol", "left")
     return joined.select(
         *[F.col("__sector").alias("Sector_Name") if c == "Sector_Name" else F.col(c) for c in listing.columns]
@@ -112,7 +109,7 @@ def remap_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_stocks_listing(stocks: DataFrame, listing: DataFrame) -> DataFrame:
     """Stocks joined to distinct listing rows on Stock_ID = Symbol (NULL never matches)."""
     right = listing.select(*LISTING_COLUMNS).distinct().where(F.col("Symbol").isNotNull())
-    joined = stocks.join(broadcast_if_small(right), stocks["Stock_ID"] == right["Symbol"])
+    joined = stocks.join(right, stocks["Stock_ID"] == right["Symbol"])
     return joined.select(
         stocks["Stock_ID"], stocks["Date"], stocks["Close"], stocks["Volume"],
         right["Security_Name"], right["Listing_Exchange"], right["Market_Category"], right["ETF"],

@@ -27,7 +27,6 @@ from screentick.operators.keys import dense_keys
 from screentick.plans.ingest import CLEANED_FILMS_SQL, LATEST_PRICE_PER_TICKER_DAY_SQL
 from screentick.plans.sql import with_views
 from screentick.schemas import LISTING_COLUMNS
-from screentick.session import broadcast_if_small
 
 DEFAULT_DIM_GENRES = ("Action", "Adventure", "Comedy", "Drama")
 
@@ -44,7 +43,7 @@ def latest_sector_per_symbol(sector_map: DataFrame) -> DataFrame:
 def enrich_symbols(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
     """symbols_valid_meta: allow-listed (or NULL-symbol) listing rows with Sector_Name."""
     rows = listing.select(*LISTING_COLUMNS).distinct()
-    mapping = broadcast_if_small(latest_sector_per_symbol(sector_map).withColumn("__mapped", F.lit(True)))
+    mapping = latest_sector_per_symbol(sector_map).withColumn("__mapped", F.lit(True))
     joined = rows.join(mapping, "Symbol", "left")
     kept = joined.where(F.col("Symbol").isNull() | F.col("__mapped"))
     return kept.select(*LISTING_COLUMNS, "Sector_Name")
@@ -91,7 +90,7 @@ def dim_movie(films: DataFrame, genres: Sequence[str] = DEFAULT_DIM_GENRES) -> D
 
 def sector_prices(stocks: DataFrame, companies: DataFrame) -> DataFrame:
     """Each stocks row joined to every company row of its symbol."""
-    dim = broadcast_if_small(companies.select(F.col("Symbol").alias("Stock_ID"), "Sector_ID"))
+    dim = companies.select(F.col("Symbol").alias("Stock_ID"), "Sector_ID")
     return stocks.join(dim, "Stock_ID")
 
 
@@ -179,7 +178,7 @@ def fact_movie_impact(films: DataFrame, companies: DataFrame, *, distinct_sector
     scores = films.select(
         "Movie_ID", "Release_Date", F.col("Popularity").alias("Popularity_Score"), "Vote_Average"
     )
-    paired = scores.crossJoin(broadcast_if_small(sectors))
+    paired = scores.crossJoin(sectors)
     return paired.select("Movie_ID", "Release_Date", "Sector_ID", "Popularity_Score", "Vote_Average")
 
 

@@ -22,7 +22,6 @@ from screentick.plans.ingest import (
 )
 from screentick.plans.sql import with_views
 from screentick.plans.staging import Staged
-from screentick.session import broadcast_if_small
 
 LINE_ID = ["file_path", "fetched_at", "line_no"]
 
@@ -39,7 +38,7 @@ def price_line_reasons(price_lines: DataFrame, sector_map: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("Copies"), F.first("Date", ignorenulls=False).alias("Date")
     )
     lines = lines.withColumn("Stock_ID", stock_file_ticker("file_path"))
-    allow = broadcast_if_small(allowed_symbols(sector_map)).select(
+    allow = allowed_symbols(sector_map).select(
         F.col("Symbol").alias("Stock_ID"), F.lit(True).alias("__allowed")
     )
     lines = lines.join(allow, "Stock_ID", "left").withColumn("Day", iso_date("Date"))
@@ -227,7 +226,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gaps(stocks: DataFrame) -> DataFrame:
     market = assign_row_ids(stocks.select("Date").distinct(), ["Date"], "__idx")
-    market = broadcast_if_small(market)
+    market = market
     per_ticker = stocks.groupBy("Stock_ID").agg(
         F.min("Date").alias("First_Date"), F.max("Date").alias("Last_Date"), F.count(F.lit(1)).alias("Present_Days")
     )

@@ -23,7 +23,6 @@ from screentick.plans.ingest import CLEANED_FILMS_SQL, LATEST_PRICE_PER_TICKER_D
 from screentick.plans.models import COMPANY_DIMENSION_SQL, SECTOR_DAILY_FACT_SQL, SECTOR_RETURNS_FACT_SQL
 from screentick.plans.sql import with_views
 from screentick.plans.staging import Staged
-from screentick.session import broadcast_if_small
 
 DEFAULT_WINDOW_ROWS = 5
 DEFAULT_BASELINE_ROWS = 20
@@ -53,7 +52,7 @@ def attach_trading_date(films: DataFrame, stocks: DataFrame) -> DataFrame:
     dated = films.where(F.col("Release_Date").isNotNull())
     trading = stocks.select("Date").distinct()
     mapping = next_day_map(dated.select(F.col("Release_Date").alias("Date")).distinct(), trading)
-    joined = dated.join(broadcast_if_small(mapping), dated["Release_Date"] == mapping["d"], "left")
+    joined = dated.join(mapping, dated["Release_Date"] == mapping["d"], "left")
     return joined.drop("d")
 
 
@@ -105,7 +104,7 @@ def genre_release_returns(films: DataFrame, stocks: DataFrame, returns: DataFram
     day_returns = returns.where(F.col("Price_Change_Percent").isNotNull()).select(
         F.col("Date").alias("Trading_Date"), "Sector_ID", F.col("Price_Change_Percent").alias("r")
     )
-    joined = per_day.join(broadcast_if_small(day_returns), "Trading_Date")
+    joined = per_day.join(day_returns, "Trading_Date")
     grouped = joined.groupBy("Genre", "Sector_ID").agg(
         F.sum("n").alias("Films"), F.sum(F.col("n") * F.col("r")).alias("__s")
     )
@@ -142,7 +141,7 @@ def timing_volatility(films: DataFrame, stocks: DataFrame, facts: DataFrame) ->
         F.count(F.lit(1)).alias("n")
     )
     day_facts = facts.select(F.col("Date").alias("Trading_Date"), "Sector_ID", F.col("Volatility").alias("v"))
-    joined = per_day.join(broadcast_if_small(day_facts), "Trading_Date")
+    joined = per_day.join(day_facts, "Trading_Date")
     grouped = joined.groupBy("Sector_ID", "Period_Type", "Period").agg(
         F.sum("n").alias("Releases"),
         F.sum(F.col("n") * F.col("v")).alias("__s"),
@@ -182,7 +181,7 @@ def volume_ratio(films: DataFrame, stocks: DataFrame, facts: DataFrame, window:
         F.col("Date").alias("Trading_Date"), "Sector_ID", "Volume", F.avg("Volume").over(before).alias("Baseline_Volume")
     )
     aligned = aligned_films(films, stocks).select("Movie_ID", "Trading_Date")
-    joined = aligned.join(broadcast_if_small(day_facts), "Trading_Date")
+    joined = aligned.join(day_facts, "Trading_Date")
     ratio = F.when(F.col("Baseline_Volume") != 0, F.col("Volume") / F.col("Baseline_Volume"))
     return joined.select("Movie_ID", "Sector_ID", "Trading_Date", "Volume", "Baseline_Volume", ratio.alias("Ratio"))
 
@@ -304,7 +303,7 @@ def genre_effect_regression(
     day_returns = returns.where(F.col("Price_Change_Percent").isNotNull()).select(
         F.col("Date").alias("Trading_Date"), "Sector_ID", F.col("Price_Change_Percent").alias("y")
     )
-    samples = patterns.join(broadcast_if_small(day_returns), "Trading_Date")
+    samples = patterns.join(day_returns, "Trading_Date")
     p = len(terms)
     sums = [F.sum("n").alias("N")]
     for i in range(p):

@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentick.plans.ingest import CLEANED_FILMS_SQL, LATEST_PRICE_PER_TICKER_DAY_SQL
-from screentick.plans.models import COMPANY_DIMENSION_SQL, MOVIE_GENRE_DIMENSION_SQL, SECTOR_DAILY_FACT_SQL
-from screentick.plans.sql import with_views
-from screentick.session import broadcast_if_small
 
 TOP_K = 10
 
@@ -23,7 +19,7 @@ def company_peaks(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Per (Symbol, Security_Name, Sector_Name): the sector's highest daily mean close."""
     peaks = facts.groupBy("Sector_ID").agg(F.max("Average_Close_Price").alias("Max_Close_Price"))
     pairs = companies.select("Symbol", "Security_Name", "Sector_Name", "Sector_ID")
-    joined = pairs.join(broadcast_if_small(peaks), "Sector_ID")
+    joined = pairs.join(peaks, "Sector_ID")
     return joined.groupBy("Symbol", "Security_Name", "Sector_Name").agg(
         F.max("Max_Close_Price").alias("Max_Close_Price")
     )
@@ -77,7 +73,7 @@ def sector_impact_by_movie(dim_movie: DataFrame, facts: DataFrame, companies: Da
     releases = dim_movie.select(F.col("Title").alias("Movie_Title"), F.col("Release_Date")).distinct()
     sectors = companies.select("Sector_ID", "Sector_Name").distinct()
     day_facts = facts.select(F.col("Date").alias("Release_Date"), "Sector_ID", "Average_Close_Price")
-    joined = releases.join(day_facts, "Release_Date").join(broadcast_if_small(sectors), "Sector_ID")
+    joined = releases.join(day_facts, "Release_Date").join(sectors, "Sector_ID")
     grouped = joined.groupBy("Movie_Title", "Release_Date", "Sector_Name").agg(
         F.avg("Average_Close_Price").alias("Average_Impact"),
         F.max("Average_Close_Price").alias("Max_Impact"),
@@ -88,58 +84,3 @@ def sector_impact_by_movie(dim_movie: DataFrame, facts: DataFrame, companies: Da
         F.col("Release_Date").asc_nulls_last(), F.col("Sector_Name").asc_nulls_last(),
     ]
     return grouped.orderBy(*order)
-
-
-# -- reference SQL over the raw tables (the reports as the dashboard wrote them) ----
-
-_WAREHOUSE_VIEWS = dict(
-    stocks=LATEST_PRICE_PER_TICKER_DAY_SQL,
-    films=CLEANED_FILMS_SQL,
-    Dim_Company_Sector=COMPANY_DIMENSION_SQL,
-    Fact_Sector_Stock_Performance=SECTOR_DAILY_FACT_SQL,
-    Dim_Movie=MOVIE_GENRE_DIMENSION_SQL,
-)
-
-_PEAKS = """
-SELECT d.Symbol, d.Security_Name, d.Sector_Name, max(f.Average_Close_Price) AS Max_Close_Price
-FROM Fact_Sector_Stock_Performance f JOIN Dim_Company_Sector d ON f.Sector_ID = d.Sector_ID
-GROUP BY d.Symbol, d.Security_Name, d.Sector_Name
-"""
-
-TOP_COMPANIES_SQL = with_views(
-    f"""SELECT Symbol, Security_Name, Sector_Name, Max_Close_Price FROM ({_PEAKS})
-    ORDER BY Max_Close_Price DESC NULLS LAST, Symbol NULLS LAST, Security_Name NULLS LAST, Sector_Name NULLS LAST
-    LIMIT 10""",
-    **_WAREHOUSE_VIEWS,
-)
-
-COMPANIES_BY_SECTOR_SQL = with_views(
-    f"""SELECT Sector_Name, Symbol, Security_Name, Max_Close_Price FROM ({_PEAKS})
-    ORDER BY Sector_Name NULLS LAST, Max_Close_Price DESC NULLS LAST, Symbol NULLS LAST, Security_Name NULLS LAST""",
-    **_WAREHOUSE_VIEWS,
-)
-
-LATEST_MOVIES_SQL = with_views(
-    """SELECT Title, Release_Date FROM Dim_Movie
-    ORDER BY Release_Date DESC NULLS LAST, Title NULLS LAST, Movie_ID LIMIT 10""",
-    **_WAREHOUSE_VIEWS,
-)
-
-MOVIES_NEWEST_FIRST_SQL = with_views(
-    """SELECT Title, Release_Date FROM Dim_Movie ORDER BY Release_Date DESC NULLS LAST, Title NULLS LAST, Movie_ID""",
-    **_WAREHOUSE_VIEWS,
-)
-
-SECTOR_IMPACT_SQL = with_views(
-    """
-    SELECT m.Title AS Movie_Title, m.Release_Date, d.Sector_Name,
-           max(f.Average_Close_Price) AS Average_Impact,
-           max(f.Average_Close_Price) AS Max_Impact, min(f.Average_Close_Price) AS Min_Impact
-    FROM Dim_Movie m
-    JOIN Fact_Sector_Stock_Performance f ON m.Release_Date = f.Date
-    JOIN Dim_Company_Sector d ON f.Sector_ID = d.Sector_ID
-    GROUP BY m.Title, m.Release_Date, d.Sector_Name
-    ORDER BY Average_Impact DESC NULLS LAST, Movie_Title, m.Release_Date, d.Sector_Name
-    """,
-    **_WAREHOUSE_VIEWS,
-)

@@ -204,7 +204,7 @@ def audit_store(store: TableStore, spark: SparkSession, names=WAREHOUSE_TABLES)
             rows.append((name, False, None, None))
             continue
         t = store.read(name)
-        sample = t.orderBy(*[F.col(c).asc_nulls_last() for c in t.columns if _sortable(t.schema[c].dataType)])
+        sample = t.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in t.columns if _sortable(t.schema[c].dataType)])
         rows.append((name, True, t.count(), len(sample.limit(SAMPLE_ROWS).collect())))
     return spark.createDataFrame(rows, "Table_Name string, Exists boolean, Row_Count bigint, Sample_Rows bigint")
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder.
 
 Jobs that cut lineage or store tables write under the folder the cluster
 names in ``spark.checkpoint.dir``; it must be shared storage visible to every
@@ -12,12 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a dimension-like side may have and still be broadcast.
-# The check runs a bounded count (it stops after this many rows + 1), so it
-# stays cheap however large the side turns out to be.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,20 +34,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/screentick-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds no more than ``max_rows`` rows (bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only after proving it has at most ``max_rows``.
-
-    Beyond the bound the side is returned unchanged, so Spark plans a shuffle
-    join (and AQE may still convert it at run time from real shuffle sizes).
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return it."""
     checkpoint_dir(df.sparkSession)

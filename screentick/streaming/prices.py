@@ -31,7 +31,6 @@ from screentick.plans.ingest import (
 from screentick.plans.models import COMPANY_DIMENSION_SQL, SECTOR_DAILY_FACT_SQL, sector_daily
 from screentick.plans.sql import with_views
 from screentick.schemas import PRICE_LINES, STOCKS
-from screentick.session import broadcast_if_small
 from screentick.sinks.store import TableStore
 
 STATE_TABLE = "stocks_state"
@@ -77,7 +76,7 @@ def stocks_from_state(state: DataFrame) -> DataFrame:
 
 def refresh_sector_days(store: TableStore, state: DataFrame, companies: DataFrame, days: DataFrame) -> DataFrame:
     """Rebuild the sector aggregate rows of ``days`` from the current stocks."""
-    touched = stocks_from_state(state).join(broadcast_if_small(days), "Date", "left_semi")
+    touched = stocks_from_state(state).join(days, "Date", "left_semi")
     fresh = sector_daily(touched, companies)
     if store.exists(SECTOR_TABLE):
         kept = store.read(SECTOR_TABLE).join(days, "Date", "left_anti")

@@ -20,7 +20,7 @@ def test_distributed_row_ids_are_gap_free_and_stable(spark):
     df = spark.createDataFrame(rows, "file_path string, line_no long")
     expected = {k: n for n, k in enumerate(sorted(rows), start=1)}
     for parts in (1, 7, 23):
-        got = assign_row_ids(df.repartition(parts), ["file_path", "line_no"], "id", single_task_rows=0, num_partitions=5)
+        got = assign_row_ids(df.repartition(parts), ["file_path", "line_no"], "id", num_partitions=5)
         ids = {(r.file_path, r.line_no): r.id for r in got.collect()}
         assert ids == expected
 

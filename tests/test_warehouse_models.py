@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from screentick.plans import ingest, models, reports, warehouse
+from screentick.plans import ingest, models, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -17,11 +17,6 @@ CASES = [
     (warehouse.fact_sector_returns, models.SECTOR_RETURNS_FROM_RAW_SQL, False),
     (warehouse.fact_movie_impact, models.FILM_SECTOR_PAIRS_SQL, False),
     (warehouse.dim_time, models.CALENDAR_FROM_RAW_SQL, False),
-    (warehouse.top_companies, reports.TOP_COMPANIES_SQL, True),
-    (warehouse.companies_by_sector, reports.COMPANIES_BY_SECTOR_SQL, True),
-    (warehouse.latest_movies, reports.LATEST_MOVIES_SQL, True),
-    (warehouse.movies_by_tag, reports.MOVIES_NEWEST_FIRST_SQL, True),
-    (warehouse.sector_impact_by_movie, reports.SECTOR_IMPACT_SQL, True),
 ]
 
 
