@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes, so words can be found and hashed
 for all texts at once, without a Python string per word. Work is cut into
-slices of about a megabyte (always at text borders), which bounds the memory of
+slices of about half a megabyte (always at text borders), which bounds the memory of
 the temporary arrays; only a single longer text makes a longer slice.
 
 A word is a run of bytes other than space and the controls 0x09 to 0x0D.
@@ -11,12 +11,16 @@ Hashes are 64-bit polynomials of random byte values, the same in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
+
+# The C library's call that returns freed memory, where it has one.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
@@ -74,7 +78,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def slices(borders: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``size`` bytes together, at least one text each.
 
-    Afterwards Arrow's unused memory is given back, as Spark keeps Python
+    Afterwards unused memory is given back to the system, as Spark keeps Python
     processes for later tasks.
     """
     first = 0
@@ -83,6 +87,8 @@ def slices(borders: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield first, last
         first = last
     pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
