@@ -322,7 +322,7 @@ SECTOR_CORRELATION_SQL = with_views(
 
 def sector_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every pair of sectors' daily changes over common days."""
-    return return_correlation(Staged(spark, data_dir).fact_sector_returns)
+    return return_correlation(Staged(spark, data_dir).with_stored_prices().fact_sector_returns)
 
 
 def relative_returns(returns: DataFrame, stocks: DataFrame, benchmark: str = "BRDX") -> DataFrame:
@@ -350,7 +350,7 @@ BENCHMARK_RELATIVE_SQL = with_views(
 
 def benchmark_relative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's daily change minus the broad-market fund's on the same day."""
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return relative_returns(s.fact_sector_returns, s.stocks)
 
 

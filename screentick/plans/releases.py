@@ -124,7 +124,7 @@ GENRE_SECTOR_RELEASE_RETURNS_SQL = with_views(
 
 def genre_sector_release_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sector return on films' aligned release days, by genre token and sector."""
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return genre_release_returns(s.films, s.stocks, s.fact_sector_returns)
 
 
@@ -169,7 +169,7 @@ RELEASE_TIMING_VOLATILITY_SQL = with_views(
 
 def release_timing_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sector volatility on release days by release weekday, month and quarter."""
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return timing_volatility(s.films, s.stocks, s.fact_sector_performance)
 
 
@@ -201,7 +201,7 @@ RELEASE_DAY_VOLUME_SQL = with_views(
 
 def release_day_volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector volume on each film's aligned release day over its previous twenty rows' mean."""
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return volume_ratio(s.films, s.stocks, s.fact_sector_performance)
 
 
@@ -279,7 +279,7 @@ RELEASE_WINDOW_RETURNS_SQL = with_views(
 
 def release_window_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector mean return over the five rows before and from each film's aligned day."""
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return window_returns(s.films, s.stocks, s.fact_sector_returns)
 
 
@@ -332,5 +332,5 @@ def genre_effect_regression(
 
 def genre_release_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sector least squares of release-day returns on Action/Adventure/Comedy/Drama flags."""
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return genre_effect_regression(s.films, s.stocks, s.fact_sector_returns)

@@ -2,7 +2,8 @@
 
 ``Staged(spark, data_dir)`` builds each table on first use from the raw
 tables and keeps the DataFrame, so one job composes one plan and Spark can
-reuse identical exchanges inside it. Nothing is computed until an action.
+reuse identical exchanges inside it. Nothing is computed until an action or
+``with_stored_prices``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,14 @@ class Staged:
         self.spark = spark
         self.data_dir = data_dir
 
+    def with_stored_prices(self, facts: bool = True) -> Staged:
+        """Store stocks, and the daily sector facts from them, so that a job using them often reads them back."""
+        store = ingest.warehouse_store(self.spark)
+        self.stocks = store.replace(self.stocks, "stocks")
+        if facts:
+            self.fact_sector_performance = store.replace(self.fact_sector_performance, "Fact_Sector_Stock_Performance")
+        return self
+
     # raw inputs
     @cached_property
     def price_lines(self) -> DataFrame:

@@ -80,12 +80,12 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports --------------------------------------------------------------------
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return reports.top_companies(s.fact_sector_performance, s.dim_company_sector)
 
 
 def companies_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Staged(spark, data_dir)
+    s = Staged(spark, data_dir).with_stored_prices()
     return reports.companies_by_sector(s.fact_sector_performance, s.dim_company_sector)
 
 
