@@ -50,6 +50,10 @@ class Staged:
     def catalogue_files(self) -> DataFrame:
         return raw.catalogue_files(self.spark, self.data_dir)
 
+    @cached_property
+    def price_archives(self) -> DataFrame:
+        return raw.price_archives(self.spark, self.data_dir)
+
     # staging tables
     @cached_property
     def stocks(self) -> DataFrame:

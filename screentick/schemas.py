@@ -43,12 +43,16 @@ MOVIE_CATALOGUE = struct(
 # Newly delivered catalogue files, whole.
 CATALOGUE_FILES = struct(("file_path", S), ("modified_at", TS), ("content", S))
 
+# Downloaded zip archives of per-ticker price files, whole.
+PRICE_ARCHIVES = struct(("archive_path", S), ("modified_at", TS), ("content", T.BinaryType()))
+
 RAW_SCHEMAS = {
     "price_lines": PRICE_LINES,
     "listed_symbols": LISTED_SYMBOLS,
     "sector_map": SECTOR_MAP,
     "movie_catalogue": MOVIE_CATALOGUE,
     "catalogue_files": CATALOGUE_FILES,
+    "price_archives": PRICE_ARCHIVES,
 }
 
 # The cleaned daily price table.

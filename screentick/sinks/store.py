@@ -71,13 +71,13 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- writes -------------------------------------------------------------
-    def _new_version_path(self, name: str) -> str:
+    def new_version_path(self, name: str) -> str:
         stamp = f"{time.time_ns():020d}"
         return f"{self._table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return the stored table."""
-        path = self._new_version_path(name)
+        path = self.new_version_path(name)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 

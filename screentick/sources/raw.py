@@ -39,3 +39,7 @@ def movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "catalogue_files")
+
+
+def price_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "price_archives")

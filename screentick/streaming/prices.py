@@ -2,7 +2,8 @@
 
 Price lines arrive as Parquet files in a folder. Each micro-batch is merged
 into the stored state with the load's own rule: per (ticker, day) the line
-with the latest fetched_at, then the larger line_no, wins. The rule is a
+with the latest fetched_at, then the larger line_no, then the larger
+archive_path (empty for lines that came in no archive), wins. The rule is a
 maximum, so applying a batch twice (a replay after a restart) or in another
 order gives the same table, and late lines are applied, never dropped.
 
@@ -10,7 +11,7 @@ The sector aggregate is recomputed only for the days a batch touched: a
 revised close replaces its old contribution because the day's group is
 rebuilt from the upserted stocks, not incremented.
 
-Each merge writes a new version of the stored table (see ``TableStore``), so
+A merge rewrites only the months a batch touches (see ``MonthlyTable``), and
 readers never see a half-applied batch; the stream's checkpoint records
 which files have been processed.
 """
@@ -31,11 +32,12 @@ from screentick.plans.ingest import (
 from screentick.plans.models import COMPANY_DIMENSION_SQL, SECTOR_DAILY_FACT_SQL, sector_daily
 from screentick.plans.sql import with_views
 from screentick.schemas import PRICE_LINES, STOCKS
+from screentick.sinks.months import MonthlyTable
 from screentick.sinks.store import TableStore
 
 STATE_TABLE = "stocks_state"
 SECTOR_TABLE = "sector_daily"
-_STATE_EXTRA = ["fetched_at", "line_no"]
+_STATE_EXTRA = ["fetched_at", "line_no", "archive_path"]
 
 
 def read_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None):
@@ -47,12 +49,14 @@ def read_line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("Stock_ID", "Date").orderBy(*latest_line_order())
+    w = Window.partitionBy("Stock_ID", "Date").orderBy(*latest_line_order(), F.col("archive_path").desc())
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def batch_candidates(batch: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """The batch's loadable lines in stocks shape, plus fetched_at and line_no."""
+    """The batch's loadable lines in stocks shape, plus where each came from."""
+    if "archive_path" not in batch.columns:
+        batch = batch.withColumn("archive_path", F.lit(""))
     lines = candidate_price_lines(batch, sector_map)
     return _latest(lines.select(
         "Stock_ID", F.col("Day").alias("Date"),
@@ -61,13 +65,15 @@ def batch_candidates(batch: DataFrame, sector_map: DataFrame) -> DataFrame:
     ))
 
 
-def merge_into_state(store: TableStore, candidates: DataFrame) -> DataFrame:
-    """Upsert ``candidates`` into the stored state; return the new state."""
-    if store.exists(STATE_TABLE):
-        merged = _latest(store.read(STATE_TABLE).unionByName(candidates))
-    else:
-        merged = candidates
-    return store.replace(merged, STATE_TABLE)
+def merge_into_state(store: TableStore, candidates: DataFrame) -> DataFrame | None:
+    """Upsert stored ``candidates`` into the state; return the months touched, None if there are none."""
+    state = MonthlyTable(store, STATE_TABLE)
+    months = state.months_of(candidates)
+    if not months and state.exists():
+        return None
+    old = state.read(months)
+    state.replace_months(_latest(candidates if old is None else old.unionByName(candidates)), months)
+    return state.read(months)
 
 
 def stocks_from_state(state: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def stocks_from_state(state: DataFrame) -> DataFrame:
 
 
 def refresh_sector_days(store: TableStore, state: DataFrame, companies: DataFrame, days: DataFrame) -> DataFrame:
-    """Rebuild the sector aggregate rows of ``days`` from the current stocks."""
+    """Rebuild the sector aggregate rows of ``days`` from ``state``, which holds their months."""
     touched = stocks_from_state(state).join(days, "Date", "left_semi")
     fresh = sector_daily(touched, companies)
     if store.exists(SECTOR_TABLE):
@@ -84,6 +90,14 @@ def refresh_sector_days(store: TableStore, state: DataFrame, companies: DataFram
     return store.replace(fresh, SECTOR_TABLE)
 
 
+def apply_lines(store: TableStore, lines: DataFrame, sector_map: DataFrame, companies: DataFrame | None = None) -> None:
+    """Merge price lines into the stored stocks and, with ``companies``, into the sector aggregate."""
+    candidates = store.replace(batch_candidates(lines, sector_map), "incoming_lines")
+    state = merge_into_state(store, candidates)
+    if companies is not None and state is not None:
+        refresh_sector_days(store, state, companies, candidates.select("Date").distinct())
+
+
 def start_upsert(
     lines: DataFrame,
     sector_map: DataFrame,
@@ -96,11 +110,7 @@ def start_upsert(
     """Start the upsert stream; with ``companies`` also keep the sector aggregate."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch_candidates(batch, sector_map)
-        state = merge_into_state(store, candidates)
-        if companies is not None:
-            days = candidates.select("Date").distinct()
-            refresh_sector_days(store, state, companies, days)
+        apply_lines(store, batch, sector_map, companies)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -108,7 +118,8 @@ def start_upsert(
 
 
 def stored_stocks(store: TableStore) -> DataFrame:
-    return stocks_from_state(store.read(STATE_TABLE))
+    state = MonthlyTable(store, STATE_TABLE).read()
+    return store.spark.createDataFrame([], STOCKS) if state is None else stocks_from_state(state)
 
 
 def stored_sector_daily(store: TableStore) -> DataFrame:
