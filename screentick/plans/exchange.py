@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from screentick.functions.columns import file_stem, iso_date, stock_file_ticker
 from screentick.plans import ingest, warehouse
@@ -18,7 +19,7 @@ from screentick.schemas import MOVIE_CATALOGUE, MOVIES
 from screentick.session import scratch_path
 from screentick.sinks import files
 from screentick.sinks.store import TableStore
-from screentick.sources import catalogue_csv
+from screentick.sources import catalogue_csv, csv_folder
 
 FILM_COLUMNS_NO_TAGS = [f.name for f in MOVIES.fields if f.name != "Genres"]
 
@@ -35,6 +36,36 @@ def scan_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_csv.scan_headerless(Staged(spark, data_dir).catalogue_files)
 
 
+def scan_csv_files(
+    store: TableStore,
+    files: DataFrame,
+    name: str,
+    schema: T.StructType | None = None,
+    missing: Sequence[str] = csv_folder.MISSING_TOKENS,
+) -> DataFrame:
+    """Store headed CSV files as table ``name`` and report its columns.
+
+    Types are inferred from the values unless ``schema`` gives columns and types.
+    """
+    records = store.replace(csv_folder.split_texts(files), f"{name}_records")
+    names = csv_folder.column_names(records) if schema is None else schema.fieldNames()
+    report = csv_folder.profile(records, names, missing)
+    if schema is None:
+        report = store.replace(report, f"{name}_columns")
+        kinds = {r.Column_Name: r.Inferred_Type for r in report.collect()}
+        schema = T.StructType([T.StructField(n, _CSV_TYPES[kinds[n]]) for n in names])
+    store.replace(csv_folder.typed_rows(records, schema, missing), name)
+    return report
+
+
+_CSV_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+
+
+def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files as one table of inferred types, reported column by column."""
+    return scan_csv_files(ingest.warehouse_store(spark), Staged(spark, data_dir).catalogue_files, "scanned_files")
+
+
 # The stored raw catalogue and the ledger of appended delivery files.
 CATALOGUE_TABLE = "movie_catalogue"
 APPENDED_FILES = "appended_catalogue_files"

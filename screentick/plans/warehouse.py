@@ -14,6 +14,7 @@ creates only the tables that have no complete version yet.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,15 +143,17 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def build_into(store: TableStore, spark: SparkSession, data_dir: str, *, only_missing: bool = False) -> list[tuple]:
-    """Build the eight tables into ``store``; returns (name, rows, action) per table.
+def build_into(
+    store: TableStore, spark: SparkSession, data_dir: str, *, only_missing: bool = False, names=WAREHOUSE_TABLES
+) -> list[tuple]:
+    """Build the eight tables, or those in ``names``, into ``store``; returns (name, rows, action) per table.
 
     With ``only_missing`` a table that already has a complete version is kept.
     Any failing step raises at once.
     """
     out = []
     builders = {**_staging_builders(spark, data_dir), **_derived_builders(store)}
-    for name in WAREHOUSE_TABLES:
+    for name in names:
         if only_missing and store.exists(name):
             out.append((name, store.read(name).count(), "kept"))
             continue
@@ -180,10 +183,9 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, rebuild_derived(store), "Table_Name string, Row_Count bigint")
 
 
-def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create only the missing warehouse tables; complete ones are kept."""
-    built = build_into(_store(spark), spark, data_dir, only_missing=True)
-    return _summary(spark, built, "Table_Name string, Row_Count bigint, Action string")
+def warehouse_resume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Create only the missing tables of the warehouse in ``folder``, or of a new one; complete ones are kept."""
+    return resume_into(TableStore(spark, folder) if folder else _store(spark), spark, data_dir)
 
 
 def resume_into(store: TableStore, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +193,46 @@ def resume_into(store: TableStore, spark: SparkSession, data_dir: str) -> DataFr
     return _summary(spark, built, "Table_Name string, Row_Count bigint, Action string")
 
 
+# -- SQL ------------------------------------------------------------------------
+
+# Every pair of a film and a company row; its rows are made only for a statement that names it.
+PAIRS = "Fact_Movie_Impact"
+UNPAIRED_TABLES = tuple(n for n in WAREHOUSE_TABLES if n != PAIRS)
+
+WEEKDAY_CHANGES = """
+SELECT f.Sector_ID, t.Weekday, count(*) AS Trading_Rows,
+       avg(f.Average_Close_Price - f.Previous_Close_Price) AS Mean_Change, avg(f.Volume) AS Mean_Volume
+FROM Fact_Sector_Stock_Performance f JOIN Dim_Time t ON f.Date = t.Date
+GROUP BY f.Sector_ID, t.Weekday
+"""
+
+
+def query_store(store: TableStore, statement: str) -> DataFrame:
+    """Answer one SELECT statement over the stored tables by name.
+
+    Anything else, and a statement that names an unknown table, raises.
+    """
+    spark = store.spark
+    names = store.register_views()
+    if PAIRS not in names:
+        _derived_builders(store)[PAIRS]().createOrReplaceTempView(PAIRS)
+        names.append(PAIRS)
+    try:
+        # Only a query can stand in brackets, so nothing that changes a table gets past this line.
+        spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
+        return spark.sql(statement)
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = WEEKDAY_CHANGES) -> DataFrame:
+    """Build the warehouse and answer ``statement``; by default, how sectors move by weekday."""
+    store = _store(spark)
+    build_into(store, spark, data_dir, names=UNPAIRED_TABLES)
+    return query_store(store, statement)
+
+
 # -- audits ---------------------------------------------------------------------
 
 SAMPLE_ROWS = 5
@@ -218,3 +260,50 @@ def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark)
     build_into(store, spark, data_dir)
     return store.replace(audit_store(store, spark), "warehouse_audit")
+
+
+def _shared_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """Keys that several rows have, with the number of rows."""
+    return rows.groupBy(*key).count().where("count > 1")
+
+
+def _keys_without(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """Keys of ``rows`` that ``others`` lacks, with the number of rows; a NULL is never found."""
+    return rows.groupBy(key).count().join(others.select(F.col(other_key).alias(key)).distinct(), key, "left_anti")
+
+
+def audit_integrity(store: TableStore) -> DataFrame:
+    """Check keys and references between the stored tables.
+
+    One row per check; the violating keys go to ``integrity_violations``.
+    """
+    stocks, companies, days = store.read("stocks"), store.read("Dim_Company_Sector"), store.read("Dim_Time")
+    facts, films = store.read("Fact_Sector_Stock_Performance"), store.read("movies").select("Movie_ID", "Release_Date")
+    listed, released = companies.where("Symbol IS NOT NULL"), films.where("Release_Date IS NOT NULL")
+    no_sector = companies.where("Sector_Name IS NULL").groupBy("Symbol", "Security_Name").count()
+    checks = {
+        "stocks_key": (stocks, _shared_keys(stocks, "Stock_ID", "Date")),
+        "company_symbol_key": (listed, _shared_keys(listed, "Symbol")),
+        "stock_has_company": (stocks, _keys_without(stocks, "Stock_ID", listed, "Symbol")),
+        "company_has_stock": (listed, _keys_without(listed, "Symbol", stocks, "Stock_ID")),
+        "fact_in_calendar": (facts, _keys_without(facts, "Date", days, "Date")),
+        "release_in_calendar": (released, _keys_without(released, "Release_Date", days, "Date")),
+        "movie_has_genre": (films, _keys_without(films, "Movie_ID", store.read("Dim_Movie"), "Movie_ID")),
+        "company_has_sector": (companies, no_sector),
+    }
+    totals, violations = [], []
+    for name, (rows, bad) in checks.items():
+        check = F.lit(name).alias("Check_Name")
+        totals.append(rows.agg(F.count("*").alias("Rows_Checked")).select(check, "Rows_Checked"))
+        key = F.to_json(F.struct(*[c for c in bad.columns if c != "count"])).alias("Row_Key")
+        violations.append(bad.select(check, key, F.col("count").alias("Row_Count")))
+    bad = store.replace(reduce(DataFrame.unionByName, violations), "integrity_violations")
+    counts = bad.groupBy("Check_Name").agg(F.sum("Row_Count").alias("Violations"))
+    return reduce(DataFrame.unionByName, totals).join(counts, "Check_Name", "left").fillna(0, ["Violations"])
+
+
+def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and check the keys and references between its tables."""
+    store = _store(spark)
+    build_into(store, spark, data_dir, names=UNPAIRED_TABLES)
+    return audit_integrity(store)
