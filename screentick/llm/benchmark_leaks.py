@@ -5,16 +5,21 @@ and case and punctuation go. Windows of the template are joined by hash. As
 templates of different sentences may agree, a match must also be consistent:
 wherever the question repeats a value, the document repeats one too, and
 different values stay different.
+
+A capital at the start of a sentence may or may not make a name, so both
+readings are tried. Windows of the plain words are joined too: they find copies
+in other case, and wording that is mostly numbers and names.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -74,40 +79,75 @@ class _Templates:
             if found is None:
                 found = known[key] = _template_word(raw[starts[at] : ends[at]].decode())
             table.append(found)
-        kind, own, last = (np.array(table, np.uint64).reshape(-1, 3)[back, i] for i in range(3))
-        # A capital at the start of a sentence makes no name.
-        first = np.ones(len(words := kind), bool)
+        kind, own, last = np.array(table, np.uint64).reshape(-1, 3)[back].T
+        first = np.ones(len(kind), bool)
         first[1:] = last[:-1] == 1
         first[firsts[:-1][firsts[:-1] < len(kind)]] = True
-        kind = np.where((kind == _NAME) & first, np.uint64(0), kind)
         text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
         some = own != 0
-        self.slots, self.values, self.text = kind[some], own[some], text[some]
+        kind, self.values, self.text = kind[some], own[some], text[some]
+        # A capital at the start of a sentence may make a name.
+        self.doubtful = (kind == _NAME) & first[some]
+        self.slots = np.where(self.doubtful, np.uint64(0), kind)
         self.words = np.where(self.slots > 0, ta.mix(self.slots), self.values)
         self.counts = np.bincount(self.text, minlength=len(firsts) - 1)
         self.place = np.arange(len(self.text)) - (np.cumsum(self.counts) - self.counts)[self.text]
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of each window in one text; at most half may be placeholders."""
-        count = max(0, len(self.words) - size + 1)
-        slots = np.append(0, np.cumsum(self.slots > 0))
-        at = np.flatnonzero((self.place + size <= self.counts[self.text])[:count] & (2 * (slots[size:] - slots[:count])[:count] <= size))
-        return at, ta.window_hashes(self.words, size)[at] + np.uint64(size)
-
-    def slot_values(self, at: np.ndarray, size: int) -> pa.Array:
-        """The values behind each window's placeholders, in order."""
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
+        """Windows that lie in one text: first word, hash, whether a template exists, and the doubtful names.
+
+        The plain words come first, with None for the names. Then come the
+        templates, once for each choice of doubtful words to read as names
+        (their numbers in the window); at most half of one may be placeholders.
+        """
+        at = np.flatnonzero(self.place + size <= self.counts[self.text])
+        factors = ta.mix(np.arange(size, 2 * size, dtype=np.uint64)) | np.uint64(1)
+
+        def sums(words: np.ndarray) -> np.ndarray:
+            total = np.zeros(len(at), np.uint64)
+            for i in range(size):
+                total += words[at + i] * factors[i]
+            return total
+
+        slots, doubts = (np.append(0, np.cumsum(x)) for x in (self.slots > 0, self.doubtful))
+        filled, before = slots[at + size] - slots[at], doubts[at]
+        doubts = doubts[at + size] - before
+        fits = 2 * filled <= size
+        yield at, ta.mix(sums(self.values)), fits, None
+        # Without placeholders a template is the plain words.
+        at, filled, before, doubts = at[fits], filled[fits], before[fits], doubts[fits]
+        template, names = sums(self.words), np.flatnonzero(self.doubtful)
+        change = ta.mix(np.full(len(names), _NAME)) - self.values[names]
+        some = filled > 0
+        yield at[some], ta.mix(template[some]), np.ones(some.sum(), bool), np.zeros((some.sum(), 0), np.int64)
+        for last in range(doubts.max(initial=0)):
+            held = np.flatnonzero((doubts > last) & (2 * (filled + 1) <= size))
+            for more in range(min(last, size // 2 - 1) + 1):
+                held = held[2 * (filled[held] + more + 1) <= size]
+                for others in combinations(range(last), more) if len(held) else ():
+                    chosen = before[held, None] + np.array([*others, last])
+                    added = change[chosen] * factors[names[chosen] - at[held, None]]
+                    yield at[held], ta.mix(template[held] + added.sum(axis=1, dtype=np.uint64)), np.ones(len(held), bool), names[chosen]
+
+    def slot_values(self, at: np.ndarray, size: int, names: np.ndarray | None) -> pa.Array:
+        """For each word of each window the value behind its placeholder, or 0."""
         every = at[:, None] + np.arange(size)
-        filled = self.slots[every] > 0
-        return pa.ListArray.from_arrays(
-            np.append(0, np.cumsum(filled.sum(axis=1))).astype(np.int32), self.values[every[filled]].view(np.int64)
-        )
+        values = np.zeros(every.shape, np.uint64)
+        if names is not None:
+            filled = self.slots[every] > 0
+            np.put_along_axis(filled, names - at[:, None], True, axis=1)
+            values[filled] = self.values[every[filled]]
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, size, dtype=np.int32), values.reshape(-1).view(np.int64))
 
 
-_WINDOWS = "id long, place long, hash long, slots array<long>"
+_WINDOWS = "id long, place long, hash long, templated boolean, slots array<long>"
 
 
 def template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``id``, ``text``, or only those that the key filter may hold."""
+    """Windows of ``id``, ``text``, plain and as templates, or only those that the key filter may hold.
+
+    ``templated`` tells whether a template of the window exists.
+    """
     table = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,55 +156,70 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | No
             for first, last in ta.slices(borders):
                 found = _Templates(data[borders[first] : borders[last]], borders[first : last + 1] - borders[first])
                 for size in sizes:
-                    at, hashes = found.windows(size)
-                    if table is not None:
-                        held = may_hold(table.value, hashes)
-                        at, hashes = at[held], hashes[held]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column("id").take(pa.array(first + found.text[at])),
-                            pa.array(found.place[at]),
-                            pa.array(hashes.view(np.int64)),
-                            found.slot_values(at, size),
-                        ],
-                        names=["id", "place", "hash", "slots"],
-                    )
+                    for at, hashes, templated, names in found.windows(size):
+                        if table is not None:
+                            held = may_hold(table.value, hashes)
+                            at, hashes, templated = at[held], hashes[held], templated[held]
+                            names = names if names is None else names[held]
+                        if not len(at):
+                            continue
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column("id").take(pa.array(first + found.text[at])),
+                                pa.array(found.place[at]),
+                                pa.array(hashes.view(np.int64)),
+                                pa.array(templated),
+                                found.slot_values(at, size, names),
+                            ],
+                            names=["id", "place", "hash", "templated", "slots"],
+                        )
 
     return texts.select("id", "text").mapInArrow(windows, _WINDOWS)
 
 
+def _agreeing(windows: str) -> Column:
+    """How many places of a match agree: ``exact`` word for word, ``templated`` with consistent values."""
+    places = lambda which: F.size(F.array_distinct(F.transform(F.filter(windows, which), lambda x: x["place"])))
+    pairs = F.array_distinct(F.flatten(F.transform(windows, lambda x: F.arrays_zip(x["theirs"], x["ours"]))))
+    one_to_one = [F.size(F.array_distinct(F.transform(pairs, lambda x: x[side]))) == F.size(pairs) for side in ("theirs", "ours")]
+    return F.struct(
+        places(lambda x: x["theirs"] == x["ours"]).alias("exact"),
+        F.when(one_to_one[0] & one_to_one[1], places(lambda x: x["templated"])).otherwise(0).alias("templated"),
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``share``.
 
     ``share`` is the part of the item's windows that stand in the document in
-    the same order and with consistent values. Items of fewer than ``window``
-    words are too common to tell and never match, nor do null texts. Rows with
-    equal ids count as one document or item.
+    the same order and with consistent values; or, if that is more, the part
+    that stands there word for word, where windows of mostly numbers and names
+    count as well. Items of fewer than ``window`` words are too common to tell
+    and never match, nor do null texts. Rows with equal ids count as one
+    document or item.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     # Written first, so that Spark knows its size when it joins it to the documents.
-    items = stored(template_windows(benchmark, [window]).dropDuplicates(["id", "place"]), "benchmark-windows")
+    items = stored(template_windows(benchmark, [window]).dropDuplicates(["id", "place", "hash"]), "benchmark-windows")
     found = template_windows(docs, [window], key_filter(items, "hash"))
     pairs = found.alias("d").join(items.alias("b"), "hash").select(
         F.col("d.id").alias("doc_id"),
         F.col("b.id").alias("item_id"),
         (F.col("d.place") - F.col("b.place")).alias("shift"),
-        F.col("b.place").alias("place"),
-        F.arrays_zip(F.col("b.slots").alias("theirs"), F.col("d.slots").alias("ours")).alias("values"),
+        F.struct("b.place", "b.templated", F.col("b.slots").alias("theirs"), F.col("d.slots").alias("ours")).alias("window"),
     )
     # One occurrence has one shift, and no more windows than the item.
-    matches = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("place").alias("n"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    matches = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("window").alias("windows"))
+    totals = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.count_distinct("place").alias("total"), F.count_distinct(F.when(F.col("templated"), F.col("place"))).alias("templates")
     )
-    one_to_one = [F.size(F.array_distinct(F.col(f"values.{side}"))) == F.size("values") for side in ("theirs", "ours")]
-    totals = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("total"))
     return (
-        matches.filter(one_to_one[0] & one_to_one[1])
+        matches.withColumn("n", _agreeing("windows"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("n").alias("n"))
+        .agg(F.max("n.exact").alias("exact"), F.max("n.templated").alias("templated"))
         .join(totals, "item_id")
-        .withColumn("share", F.col("n") / F.col("total"))
+        .withColumn("share", F.greatest(F.col("exact") / F.col("total"), F.try_divide("templated", "templates")))
         .filter(F.col("share") >= least_share)
         .select("doc_id", "item_id", "share")
     )

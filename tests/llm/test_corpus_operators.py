@@ -169,6 +169,23 @@ def test_leaks_are_found_with_other_values_but_only_consistent_ones(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 9), (2, 9)]
 
 
+def leaks(spark, docs, items):
+    found = benchmark_leaks.find_leaks(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_leaks_are_found_with_names_at_sentence_starts_and_in_other_case(spark):
+    items = [
+        "Tom has 3 apples. Tom buys 5 more apples. Tom pays 7 dollars for them. How many apples does Tom have now?",
+        "Der Hund von Anna frisst am Morgen den Kuchen und die Wurst vom Tisch der Familie Weber.",
+    ]
+    docs = [items[0].replace("Tom", "Bob"), items[0].lower(), items[1].lower(), items[1].upper(), "Tom has apples. How many does he have?"]
+    assert leaks(spark, docs, items) == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     source = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="cookie-notice">Cookies</div>
     <div class="content-7"><h1>Head&nbsp;line</h1><p>First <a href=x>link</a>
