@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from screentick.llm import text_arrays as ta
-from screentick.llm.key_filter import key_filter, may_hold, without_ids
+from screentick.llm.key_filter import key_filter, may_hold, row_key, without_rows
 from screentick.llm.tables import corpus_table, stored
 
 WINDOW_WORDS = 8
@@ -227,7 +227,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return without_ids(docs, find_leaks(docs, benchmark).select("doc_id"))
+    # Ids may be missing or shared by different texts.
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    items = benchmark.select(row_key("item_id").alias("item_id"), "text")
+    return without_rows(docs, find_leaks(keyed, items).select("doc_id"))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

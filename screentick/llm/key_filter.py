@@ -47,17 +47,32 @@ def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not in the one column of ``ids``; null ids stay.
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A hash of id and text: equal only for repeated rows, and never null."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
 
-    Only rows that the filter can't clear are shuffled to the ids.
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``row_key`` is not in the one column of ``keys``.
+
+    Only rows that the filter can't clear are shuffled to the keys.
     """
-    ids = stored(ids.toDF("_id").select(F.col("_id").cast("long")).filter("_id is not null").distinct(), "ids")
-    doubtful = may_hold_column(docs.sparkSession, key_filter(ids, F.xxhash64("_id")))(F.xxhash64(F.col(id_col).cast("long")))
-    checked = docs.filter(doubtful).join(ids, F.col(id_col) == F.col("_id"), "left_anti")
+    keys = stored(keys.toDF("_key").distinct(), "row-keys")
+    doubtful = may_hold_column(docs.sparkSession, key_filter(keys, "_key"))(row_key())
+    checked = docs.filter(doubtful).join(keys, row_key() == F.col("_key"), "left_anti")
     return docs.filter(~doubtful).unionByName(checked)
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row of those with equal id and text; nulls are equal.
+
+    Only rows that the filter can't clear are shuffled.
+    """
+    repeated = stored(docs.groupBy(row_key().alias("_key")).count().filter("count > 1").select("_key"), "repeated-rows")
+    doubtful = may_hold_column(docs.sparkSession, key_filter(repeated, "_key"))(row_key())
+    return docs.filter(~doubtful).unionByName(docs.filter(doubtful).dropDuplicates(["doc_id", "text"]))
+
+
 def may_hold_column(spark: SparkSession, table: np.ndarray) -> Callable[[Column], Column]:
     """``may_hold`` for a column of hashes."""
     shared = spark.sparkContext.broadcast(table)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from screentick.llm import (
     benchmark_leaks,
     language,
@@ -186,6 +187,29 @@ def test_leaks_are_found_with_names_at_sentence_starts_and_in_other_case(spark):
     assert leaks(spark, docs, items) == [(0, 0), (1, 0), (2, 1), (3, 1)]
 
 
+def test_pipeline_tells_documents_apart_by_id_and_text(spark, tmp_path):
+    rnd = random.Random(5)
+    one, two, three, four, item = (" ".join(rnd.choices(WORDS, k=60)) for _ in range(5))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, one), (2, three), (2, f"{three} end"), (3, f"x {item}"), (3, four)]
+    rows += [(None, f"y {item}"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text or "")) for i, text in rows], SCHEMA)
+    spark.createDataFrame([(None, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert set(found.values()) == {1}
+    assert {(1, one), (None, two), (3, four), (None, None)} < set(found) and (None, one) not in found
+    assert sum(i == 2 for i, _ in found) == 1
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in clean.collect()} == {x for x in found if item not in (x[1] or "")}
+
+
+def test_passages_are_cut_from_documents_without_an_id(spark):
+    passage = " ".join(random.Random(6).choices(WORDS, k=70))
+    docs = spark.createDataFrame([(None, f"a {passage}", "en", "s", 1), (4, f"b {passage}", "en", "s", 1)], SCHEMA)
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert {(r.doc_id, r.text.strip()) for r in got} == {(None, "a"), (4, f"b {passage}")}
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     source = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="cookie-notice">Cookies</div>
     <div class="content-7"><h1>Head&nbsp;line</h1><p>First <a href=x>link</a>
