@@ -4,7 +4,7 @@ Words become templates: numbers, names and units turn into typed placeholders,
 and case and punctuation go. Windows of the template are joined by hash. As
 templates of different sentences may agree, a match must also be consistent:
 wherever the question repeats a value, the document repeats one too, and
-different values stay different.
+different values stay different. Windows that break this don't count.
 
 A capital at the start of a sentence may or may not make a name, so both
 readings are tried. Windows of the plain words are joined too: they find copies
@@ -14,12 +14,14 @@ in other case, and wording that is mostly numbers and names.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -42,6 +44,8 @@ _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _MOST_KNOWN = 1 << 17
 
 _NAME, _NUMERIC, _UNIT = (np.uint64(x) for x in (1, 2, 3))
+# Set in the hashes of numbers and units, which may be equal by chance.
+_CHANCE = 1
 
 
 def _template_word(word: str) -> tuple[int, int, int]:
@@ -59,7 +63,8 @@ def _template_word(word: str) -> tuple[int, int, int]:
         kind = _NAME
     else:
         kind = 0
-    return int(kind), xxh3_64_intdigest(own) | 1, ends
+    chance = _CHANCE if kind in (_NUMERIC, _UNIT) else 0
+    return int(kind), (xxh3_64_intdigest(own) | 3) - 1 + chance, ends
 
 
 class _Templates:
@@ -177,15 +182,41 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | No
     return texts.select("id", "text").mapInArrow(windows, _WINDOWS)
 
 
-def _agreeing(windows: str) -> Column:
-    """How many places of a match agree: ``exact`` word for word, ``templated`` with consistent values."""
-    places = lambda which: F.size(F.array_distinct(F.transform(F.filter(windows, which), lambda x: x["place"])))
-    pairs = F.array_distinct(F.flatten(F.transform(windows, lambda x: F.arrays_zip(x["theirs"], x["ours"]))))
-    one_to_one = [F.size(F.array_distinct(F.transform(pairs, lambda x: x[side]))) == F.size(pairs) for side in ("theirs", "ours")]
-    return F.struct(
-        places(lambda x: x["theirs"] == x["ours"]).alias("exact"),
-        F.when(one_to_one[0] & one_to_one[1], places(lambda x: x["templated"])).otherwise(0).alias("templated"),
-    )
+def _consistent(pairs: dict[tuple[int, int], set[int]]) -> set[tuple[int, int]]:
+    """Pairs of an item's and a document's value that stand for each other, given their places.
+
+    Where a value has several partners, the one at most places counts. Of
+    equally common ones none does, but numbers and units may be equal by chance,
+    so the first of theirs counts.
+    """
+    ranks = {pair: (len(at), -min(at) if pair[0] & _CHANCE else 0) for pair, at in pairs.items()}
+    best: dict[tuple[int, int], tuple[tuple[int, int], int]] = {}
+    for pair, rank in ranks.items():
+        for side in enumerate(pair):
+            top, ties = best.get(side, (rank, 0))
+            best[side] = (rank, 1) if rank > top else (top, ties + (rank == top))
+    return {pair for pair, rank in ranks.items() if all(best[side] == (rank, 1) for side in enumerate(pair))}
+
+
+def _agreeing(matches: pd.Series) -> pd.DataFrame:
+    """How many places of each match agree: word for word, and with consistent values.
+
+    Only the windows with an inconsistent value are left out, unless they agree word for word.
+    """
+    counts = []
+    for windows in matches:
+        pairs, found = defaultdict(set), []
+        for window in windows:
+            place, values = window["place"], list(zip(window["theirs"], window["ours"]))
+            for i, pair in enumerate(values):
+                if pair[0]:
+                    pairs[pair].add(place + i)
+            found.append((place, window["templated"], {pair for pair in values if pair[0]}))
+        good = _consistent(pairs)
+        exact = {place for place, _, values in found if all(theirs == ours for theirs, ours in values)}
+        templated = {place for place, has, values in found if has and (place in exact or values <= good)}
+        counts.append((len(exact), len(templated)))
+    return pd.DataFrame(counts, columns=["exact", "templated"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -211,17 +242,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     )
     # One occurrence has one shift, and no more windows than the item.
     matches = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("window").alias("windows"))
-    totals = items.groupBy(F.col("id").alias("item_id")).agg(
+    totals = items.groupBy(F.col("id").alias("total_id")).agg(
         F.count_distinct("place").alias("total"), F.count_distinct(F.when(F.col("templated"), F.col("place"))).alias("templates")
     )
+    enough = F.size("windows") >= least_share * F.when(F.col("templates") > 0, F.col("templates")).otherwise(F.col("total"))
+    agreeing = F.pandas_udf(_agreeing, "exact int, templated int")
     return (
-        matches.withColumn("n", _agreeing("windows"))
+        matches.join(totals, F.col("item_id").eqNullSafe(F.col("total_id")))
+        .filter(enough)
+        .withColumn("n", agreeing("windows"))
+        .withColumn("share", F.greatest(F.col("n.exact") / F.col("total"), F.try_divide("n.templated", "templates")))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("n.exact").alias("exact"), F.max("n.templated").alias("templated"))
-        .join(totals, "item_id")
-        .withColumn("share", F.greatest(F.col("exact") / F.col("total"), F.try_divide("templated", "templates")))
+        .agg(F.max("share").alias("share"))
         .filter(F.col("share") >= least_share)
-        .select("doc_id", "item_id", "share")
     )
 
 

@@ -187,6 +187,16 @@ def test_leaks_are_found_with_names_at_sentence_starts_and_in_other_case(spark):
     assert leaks(spark, docs, items) == [(0, 0), (1, 0), (2, 1), (3, 1)]
 
 
+def test_one_inconsistent_value_does_not_hide_a_leak(spark):
+    items = [
+        "A farmer keeps 3 goats behind the old barn near the river and gives each of them a bucket of fresh water every morning "
+        "before he walks back to the house where 3 children wait for breakfast at the long kitchen table, how many buckets are filled?",
+        "On the first shelf Anna puts 4 red books and on the second shelf below it she puts 4 blue ones, how many are there?",
+    ]
+    docs = [items[0].replace("3 children", "4 children"), items[1].replace("4 red", "6 red").replace("4 blue", "9 blue").replace("Anna", "Mia")]
+    assert leaks(spark, docs, items) == [(0, 0), (1, 1)]
+
+
 def test_pipeline_tells_documents_apart_by_id_and_text(spark, tmp_path):
     rnd = random.Random(5)
     one, two, three, four, item = (" ".join(rnd.choices(WORDS, k=60)) for _ in range(5))
