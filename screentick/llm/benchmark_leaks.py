@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -148,10 +148,11 @@ class _Templates:
 _WINDOWS = "id long, place long, hash long, templated boolean, slots array<long>"
 
 
-def template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``id``, ``text``, plain and as templates, or only those that the key filter may hold.
+def template_windows(texts: DataFrame, window: int, short: list[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of ``id``, ``text``, plain and as templates, and plain ones of the ``short`` sizes.
 
-    ``templated`` tells whether a template of the window exists.
+    With a key filter, only those that it may hold; without one, short windows
+    are whole texts. ``templated`` tells whether a template of the window exists.
     """
     table = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -160,12 +161,15 @@ def template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | No
             data, borders = ta.text_bytes(batch.column("text"))
             for first, last in ta.slices(borders):
                 found = _Templates(data[borders[first] : borders[last]], borders[first : last + 1] - borders[first])
-                for size in sizes:
-                    for at, hashes, templated, names in found.windows(size):
+                for size in [window, *short]:
+                    # The plain windows come first.
+                    for at, hashes, templated, names in islice(found.windows(size), None if size == window else 1):
                         if table is not None:
                             held = may_hold(table.value, hashes)
-                            at, hashes, templated = at[held], hashes[held], templated[held]
-                            names = names if names is None else names[held]
+                        else:
+                            held = (found.counts[found.text[at]] == size) | (size == window)
+                        at, hashes, templated = at[held], hashes[held], templated[held]
+                        names = names if names is None else names[held]
                         if not len(at):
                             continue
                         yield pa.RecordBatch.from_arrays(
@@ -225,15 +229,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     ``share`` is the part of the item's windows that stand in the document in
     the same order and with consistent values; or, if that is more, the part
     that stands there word for word, where windows of mostly numbers and names
-    count as well. Items of fewer than ``window`` words are too common to tell
-    and never match, nor do null texts. Rows with equal ids count as one
-    document or item.
+    count as well. Items of fewer than ``window`` words must stand in the
+    document with all their words and values. Null texts and those without a
+    word never match. Rows with equal ids count as one document or item.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     # Written first, so that Spark knows its size when it joins it to the documents.
-    items = stored(template_windows(benchmark, [window]).dropDuplicates(["id", "place", "hash"]), "benchmark-windows")
-    found = template_windows(docs, [window], key_filter(items, "hash"))
+    every = template_windows(benchmark, window, list(range(1, window)))
+    items = stored(every.dropDuplicates(["id", "place", "hash"]), "benchmark-windows")
+    short = [row.size for row in items.select(F.size("slots").alias("size")).filter(F.col("size") < window).distinct().collect()]
+    found = template_windows(docs, window, short, key_filter(items, "hash"))
     pairs = found.alias("d").join(items.alias("b"), "hash").select(
         F.col("d.id").alias("doc_id"),
         F.col("b.id").alias("item_id"),

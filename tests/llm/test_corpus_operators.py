@@ -197,6 +197,12 @@ def test_one_inconsistent_value_does_not_hide_a_leak(spark):
     assert leaks(spark, docs, items) == [(0, 0), (1, 1)]
 
 
+def test_short_items_and_sums_are_found_as_they_stand(spark):
+    items = ["What is 12 plus 30?", "12 + 30 + 41 + 7 + 19 + 23 + 5 + 64 + 8 + 11 ="]
+    docs = [f"First: {items[0]} Then more.", "First: What is 12 plus 31? Then more.", f"Add {items[1]} 220", "Add 1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 = 55"]
+    assert leaks(spark, docs, items) == [(0, 0), (2, 1)]
+
+
 def test_pipeline_tells_documents_apart_by_id_and_text(spark, tmp_path):
     rnd = random.Random(5)
     one, two, three, four, item = (" ".join(rnd.choices(WORDS, k=60)) for _ in range(5))
