@@ -44,6 +44,10 @@ _ASIDE_NAMES = frozenset(
     "overlay newsletter subscribe signup login comment comments commentlist disqus respond replies reply share sharing social "
     "related recommended pagination pager widget toolbar complementary contentinfo search skip".split()
 )
+# Of these, names for what readers write. It may be longer than the text they write about.
+_REPLY_NAMES = frozenset("comment comments commentlist disqus respond replies reply".split())
+# Elements that hold no main text whatever their size.
+_NEVER = frozenset("nav footer aside button menu dialog".split())
 _LINK_SHARE = 0.5
 # An open element that a new one of these closes, and where the search for it ends.
 _CLOSES = {
@@ -63,6 +67,8 @@ class _Element:
     path: str
     number: int
     aside: bool
+    # Elements around it, and itself, that look like asides but may hold the whole page.
+    doubts: tuple[int, ...] = ()
 
 
 @dataclass
@@ -86,21 +92,24 @@ def _names(attributes: str) -> tuple[list[str], set[str]]:
 
 
 def page_blocks(source: str) -> list[Block]:
-    """Blocks of shown text in page order, without those in menus, adverts and the like."""
+    """Blocks of shown text in page order, without those in menus, adverts and the like.
+
+    A form, or an element named like an aside, may be a wrapper around the page.
+    If it holds an article, or most of the prose of a page that marks none, its
+    parts are judged one by one.
+    """
     stack = [_Element("", "", 0, False)]
-    blocks: list[Block] = []
-    text: list[str] = []
-    links = depth = 0
+    found_blocks: list[tuple[list, tuple]] = []
+    text: list[tuple[str, bool, tuple[int, ...]]] = []
+    marks: dict[str, list[tuple[int, ...]]] = {"article": [], "main": []}
+    replies: dict[int, bool] = {}
+    depth = 0
     at, number = 0, 0
 
     def close_block() -> None:
-        nonlocal links
-        joined = " ".join("".join(text).split())
-        if joined:
-            around = tuple((x.path, x.number) for x in stack if x.tag in _CONTAINER)
-            blocks.append(Block(joined, links, around))
-        text.clear()
-        links = 0
+        if text:
+            found_blocks.append((text.copy(), tuple((x.path, x.number) for x in stack if x.tag in _CONTAINER)))
+            text.clear()
 
     def close_element(index: int) -> None:
         nonlocal depth
@@ -110,12 +119,8 @@ def page_blocks(source: str) -> list[Block]:
         del stack[index:]
 
     def read(part: str) -> None:
-        nonlocal links
         if part and not stack[-1].aside:
-            part = html.unescape(part)
-            text.append(part)
-            if depth:
-                links += len(part)
+            text.append((html.unescape(part), depth > 0, stack[-1].doubts))
 
     while found := _TOKEN.search(source, at):
         read(source[at : found.start()])
@@ -135,7 +140,7 @@ def page_blocks(source: str) -> list[Block]:
             at = end.end() if end else len(source)
             continue
         if tag in ("br", "td", "th"):
-            text.append(" ")
+            text.append((" ", False, stack[-1].doubts))
         if tag in _BLOCK:
             if paragraphs := [i for i, x in enumerate(stack) if x.tag == "p"]:
                 close_element(paragraphs[-1])
@@ -151,18 +156,51 @@ def page_blocks(source: str) -> list[Block]:
             continue
         classes, words = _names(found[3]) if found[3] else ([], set())
         main = any(x.tag in ("article", "main") for x in stack)
-        aside = tag in _ASIDE or tag == "header" and not main or tag not in ("body", "html", "article", "main") and bool(words & _ASIDE_NAMES)
+        doubtful = tag in _ASIDE or tag == "header" and not main or tag not in ("body", "html", "article", "main") and bool(words & _ASIDE_NAMES)
         number += 1
         path = stack[-1].path
         if tag in _CONTAINER:
             path = f"{path}/{'.'.join([tag, *classes])}"
         depth += tag == "a"
-        stack.append(_Element(tag, path, number, stack[-1].aside or aside))
+        doubts = stack[-1].doubts
+        if doubtful:
+            doubts = (*doubts, number)
+            replies[number] = bool(words & _REPLY_NAMES)
+        aside = stack[-1].aside or tag in _NEVER
+        if tag in marks and not aside:
+            marks[tag].append(doubts)
+        stack.append(_Element(tag, path, number, aside, doubts))
     read(source[at:])
     close_block()
+    wrappers = _wrappers([piece for pieces, _ in found_blocks for piece in pieces], marks, replies)
+    blocks = []
+    for pieces, around in found_blocks:
+        shown = [(part, link) for part, link, doubts in pieces if wrappers.issuperset(doubts)]
+        if joined := " ".join("".join(part for part, _ in shown).split()):
+            blocks.append(Block(joined, sum(len(part) for part, link in shown if link), around))
     return blocks
 
 
+def _wrappers(pieces: list, marks: dict[str, list[tuple[int, ...]]], replies: dict[int, bool]) -> set[int]:
+    """Which of the elements that look like asides hold the page's text."""
+    prose: dict[int, int] = defaultdict(int)
+    total = 0
+    for part, link, doubts in pieces if replies else ():
+        size = 0 if link else len(part.strip())
+        total += size
+        for number in doubts:
+            prose[number] += size
+    # Where a page marks its articles, size tells nothing: an advert may be longer than a short text.
+    marked = marks["main"] or marks["article"]
+    return {
+        number
+        for number, reply in replies.items()
+        if any(number in x for x in marks["main"])
+        or not reply and any(number in x for x in marks["article"])
+        or not marked and prose[number] > (0.9 if reply else 0.5) * total
+    }
+
+
 def best_path(blocks: list[Block]) -> tuple[str, float] | None:
     """Path of the container with most prose, and its score.
 

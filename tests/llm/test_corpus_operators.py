@@ -235,6 +235,17 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert page_text.page_blocks("") == [] and page_text.text_at([], "/body") == ""
 
 
+def test_wrappers_named_like_asides_keep_the_page():
+    article = "<article><h1>Head</h1><p>Some longer text about the river.</p></article>"
+    plain = "<div class=text><p>Some longer text about the river.</p></div><div class=sidebar><p>Aside</p></div>"
+    for inner, expected in (article, "Head\n\nSome longer text about the river."), (plain, "Some longer text about the river."):
+        for wrapper in "<div class='content has-sidebar'>{}</div>", "<form id=aspnetForm>{}<form>Search</form></form>":
+            source = f"<body><nav>Menu</nav>{wrapper.format(inner)}<footer>(c)</footer></body>"
+            assert page_text.text_at(page_text.page_blocks(source), None) == expected
+    source = f"<body>{article}<div id=comments><article><p>{'I think so too. ' * 4}</p></article></div></body>"
+    assert "think" not in page_text.text_at(page_text.page_blocks(source), None)
+
+
 def test_language_held_out_accuracy(spark):
     samples = {"en": WORDS, "fr": "le la été rivière pierre marche sous matin lumière oiseaux chantent vieux toits ville".split()}
     rnd = random.Random(1)
