@@ -3,7 +3,8 @@
 Pages of a host share a template. Each page scores its containers by the prose
 in them and votes for the best one's path of tags and classes. Spark counts the
 votes per host, and each page's text is then taken from the container at its
-host's winning path. A page without such a container uses its own best one.
+host's winning path, widened to the article around it. A page without such a
+container uses its own best one.
 """
 
 from __future__ import annotations
@@ -220,11 +221,43 @@ def best_path(blocks: list[Block]) -> tuple[str, float] | None:
     return max(((path, score) for path, score in scores.items()), key=lambda x: (x[1], x[0]), default=None)
 
 
+def _widened(blocks: list[Block], path: str) -> list[Block]:
+    """Blocks of the containers at ``path`` and of what belongs to them.
+
+    That is the article or main element around them or, without one, the
+    outermost container that adds only text without links.
+    """
+    linked: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for _, number in block.containers:
+            linked[number] += block.link_chars > 0
+    wanted: dict[int, int] = {}
+    for block in blocks:
+        at = next((i for i, (around, _) in enumerate(block.containers) if around == path), None)
+        if at is None or block.containers[at][1] in wanted:
+            continue
+        around = block.containers[: at + 1]
+        tags = [x[len(outer) + 1 :].partition(".")[0] for (outer, _), (x, _) in zip([("", 0), *around], around)]
+        marked = [i for tag in ("main", "article") for i, x in enumerate(tags) if x == tag]
+        if marked:
+            chosen = around[marked[-1]][1]
+        else:
+            chosen = next(number for _, number in around if linked[number] == linked[around[-1][1]])
+        wanted[around[-1][1]] = chosen
+    inner, outer = set(wanted), set(wanted.values())
+    return [
+        block
+        for block in blocks
+        if any(number in inner for _, number in block.containers)
+        or any(number in outer for _, number in block.containers) and block.link_chars <= _LINK_SHARE * len(block.text)
+    ]
+
+
 def text_at(blocks: list[Block], path: str | None) -> str:
-    """Text of the containers at ``path``, or where the page has none, at its best path."""
-    inside = [block for block in blocks if any(path == around for around, _ in block.containers)]
+    """Text of the containers at ``path``, or where the page has none, at its best path, and what belongs to it."""
+    inside = _widened(blocks, path) if path is not None else []
     if not inside and (best := best_path(blocks)):
-        inside = [block for block in blocks if any(best[0] == around for around, _ in block.containers)]
+        inside = _widened(blocks, best[0])
     return "\n\n".join(block.text for block in inside or blocks)
 
 

@@ -246,6 +246,15 @@ def test_wrappers_named_like_asides_keep_the_page():
     assert "think" not in page_text.text_at(page_text.page_blocks(source), None)
 
 
+def test_headline_and_intro_outside_the_inner_container_are_kept():
+    inner = f"<div class=entry><p>{'Long text about the river. ' * 40}</p></div>"
+    for tag in "article", "div":
+        source = f"<body><div><a href=x>More</a></div><{tag}><h1>Head</h1><p>Intro</p>{inner}<p>Closing</p></{tag}></body>"
+        blocks = page_text.page_blocks(source)
+        got = page_text.text_at(blocks, page_text.best_path(blocks)[0]).split("\n\n")
+        assert [got[0], got[1], got[-1], len(got)] == ["Head", "Intro", "Closing", 4]
+
+
 def test_language_held_out_accuracy(spark):
     samples = {"en": WORDS, "fr": "le la été rivière pierre marche sous matin lumière oiseaux chantent vieux toits ville".split()}
     rnd = random.Random(1)
