@@ -79,17 +79,20 @@ def write_archives(
     digests = stored(page_digests(pages.filter(long_enough & F.col("page_id").isNotNull())), "page-digests")
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
     # Written first, so that Spark knows its size when it joins it to the payloads.
-    revisits = stored(
-        digests.join(latest, "digest").filter("page_id < original").select("page_id", "original").distinct(), "revisits"
-    )
+    # An id may have several payloads, so each revisit is known by its digest too.
+    repeats = digests.join(latest, "digest").filter("page_id < original").select("page_id", "digest", "original").distinct()
+    originals = F.map_from_entries(F.collect_list(F.struct("digest", "original"))).alias("originals")
+    revisits = stored(repeats.groupBy("page_id").agg(originals), "revisits")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for row in range(batch.num_rows):
-                page_id, url, html, original = (batch.column(i)[row] for i in range(4))
+                page_id, url, html, originals = (batch.column(i)[row] for i in range(4))
                 payload = memoryview(html.as_buffer() or b"")
-                for record in _page_records(page_id.as_py(), url.as_py(), payload, original.as_py(), segment_bytes, date):
+                known = dict(originals.as_py() or ())
+                original = known.get(_digest(hashlib.sha1(payload))) if known and len(payload) >= revisit_from_bytes else None
+                for record in _page_records(page_id.as_py(), url.as_py(), payload, original, segment_bytes, date):
                     held.append(record)
                     size += len(record)
                     if size >= 4 * segment_bytes:
@@ -98,7 +101,7 @@ def write_archives(
             if held:
                 yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["record"])
 
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "original")
+    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "originals")
     rows.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.option("lineSep", _END).option(
         "compression", "gzip"
     ).text(path)

@@ -116,6 +116,15 @@ def test_archives_survive_segments_and_record_lines(spark, tmp_path):
     assert {c.page_id: c.refers_to for c in chunks if c.record_type == "revisit"} == {4: 5, 6: 7}
 
 
+def test_archives_keep_every_payload_of_a_repeated_page_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "other"), (2, "u", "same")], "page_id long, url string, html string")
+    web_archives.write_archives(pages, str(tmp_path / "warc"))
+    chunks = web_archives.read_chunks(spark, str(tmp_path / "warc")).collect()
+    assert sorted((c.page_id, c.record_type, bytes(c.data)) for c in chunks) == [
+        (1, "response", b"other"), (1, "revisit", b""), (2, "response", b"same"),
+    ]
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first = {}
     for i, text, *_ in rows:
