@@ -39,7 +39,7 @@ def open_intact(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def _member_records(text: str) -> dict[str, list]:
+def member_records(text: str) -> dict[str, list]:
     """Records of one price file as columns; over-long ones are marked."""
     out = {"line_no": [], "overlong": [], **{name: [] for name in HEADER_NAMES.values()}}
     places, width = {}, 0
@@ -56,38 +56,43 @@ def _member_records(text: str) -> dict[str, list]:
     return out
 
 
+# Scanned records: where each came from, and its values as text.
+SCANNED = "archive_path string, fetched_at timestamp, file_path string, line_no long, overlong boolean, "
+SCANNED += ", ".join(f"{name} string" for name in HEADER_NAMES.values())
+
+_RECORD_TYPES = {"line_no": pa.int64(), "overlong": pa.bool_(), **dict.fromkeys(HEADER_NAMES.values(), pa.string())}
+
+
+def member_batch(archive: pa.Scalar, fetched: pa.Scalar, member: str | None, records: dict[str, list]) -> pa.RecordBatch:
+    """The records of one price file as rows of ``SCANNED``."""
+    n = len(records["line_no"])
+    own = [pa.repeat(archive, n), pa.repeat(fetched, n), pa.array([member] * n, pa.string())]
+    return pa.RecordBatch.from_arrays(
+        own + [pa.array(records[name], kind) for name, kind in _RECORD_TYPES.items()],
+        names=["archive_path", "fetched_at", "file_path", *_RECORD_TYPES],
+    )
+
+
 def scan_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives' price files as text, over-long ones included.
 
     An archive that can't be read gives one row without a ``file_path``.
     """
-    columns = [("line_no", pa.int64()), ("overlong", pa.bool_()), *((n, pa.string()) for n in HEADER_NAMES.values())]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 path, fetched, content = (batch.column(i)[row] for i in range(3))
-
-                def rows(member: str | None, records: dict[str, list]) -> pa.RecordBatch:
-                    n = len(records["line_no"])
-                    own = [pa.repeat(path, n), pa.repeat(fetched, n), pa.array([member] * n, pa.string())]
-                    return pa.RecordBatch.from_arrays(
-                        own + [pa.array(records[name], kind) for name, kind in columns],
-                        names=["archive_path", "fetched_at", "file_path", *(name for name, _ in columns)],
-                    )
-
                 archive = open_intact(content.as_py() or b"")
                 if archive is None:
-                    yield rows(None, {name: [None] for name, _ in columns})
+                    yield member_batch(path, fetched, None, {name: [None] for name in _RECORD_TYPES})
                     continue
                 # Of members with the same name the last counts.
                 members = {m.filename: m for m in archive.infolist() if PRICE_MEMBER.fullmatch(m.filename)}
                 for name, member in members.items():
-                    yield rows(name, _member_records(archive.read(member).decode("utf-8", "replace")))
+                    yield member_batch(path, fetched, name, member_records(archive.read(member).decode("utf-8", "replace")))
 
-    schema = "archive_path string, fetched_at timestamp, file_path string, line_no long, overlong boolean, "
-    schema += ", ".join(f"{name} string" for name in HEADER_NAMES.values())
-    return archives.select("archive_path", "modified_at", "content").mapInArrow(scan, schema)
+    return archives.select("archive_path", "modified_at", "content").mapInArrow(scan, SCANNED)
 
 
 def price_lines(scanned: DataFrame) -> DataFrame:
