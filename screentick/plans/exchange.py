@@ -18,7 +18,7 @@ from screentick.plans.staging import Staged
 from screentick.schemas import MOVIE_CATALOGUE, MOVIES
 from screentick.session import scratch_path
 from screentick.sinks import files
-from screentick.sinks.store import TableStore
+from screentick.sinks.store import TableStore, counted
 from screentick.sources import catalogue_csv, csv_folder
 
 FILM_COLUMNS_NO_TAGS = [f.name for f in MOVIES.fields if f.name != "Genres"]
@@ -168,18 +168,15 @@ def csv_round_trip(spark: SparkSession, data_dir: str, header: bool = True) -> D
 
 def export_store_csv(store: TableStore, folder: str) -> DataFrame:
     """Write every table of ``store`` as headed CSV under ``folder``/<table>; raise on failure."""
-    spark = store.spark
     rows = []
     for name in store.tables():
-        table = store.read(name)
-        target = f"{folder}/{name}"
-        files.write_csv(files.csv_ready(table), target)
-        written = spark.read.option("header", "true").option("multiLine", "true").options(**files.CSV_OPTIONS).csv(target)
-        n, expected = written.count(), table.count()
+        table, written = counted(files.csv_ready(store.read(name)))
+        files.write_csv(table, f"{folder}/{name}")
+        n, expected = written.get["rows"], store.rows(name)
         if n != expected:
             raise RuntimeError(f"export of {name} wrote {n} rows, expected {expected}")
         rows.append((name, n, len(table.columns)))
-    return spark.createDataFrame(rows, "Table_Name string, Rows_Written bigint, Columns bigint")
+    return store.spark.createDataFrame(rows, "Table_Name string, Rows_Written bigint, Columns bigint")
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:

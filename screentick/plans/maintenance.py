@@ -1,8 +1,8 @@
 """Table maintenance on stored tables: add a column, delete, update, create, rename keys.
 
-Stored Parquet tables cannot be updated in place, so every change is a pure
-transformation of the current version written as a new version; readers
-see the old table until the new one has committed (see ``TableStore``).
+Stored Parquet tables cannot be updated in place, so every change makes a new
+version, which takes over the files that the change doesn't touch; readers see the
+old table until the new one has committed (see ``TableStore``).
 """
 
 from __future__ import annotations
@@ -23,35 +23,44 @@ DEFAULT_KEY_RENAMES = {"PRN": "PRN_1"}
 
 
 def add_column_if_missing(store: TableStore, name: str, column: str, dtype: T.DataType) -> DataFrame:
-    """Append a nullable ``column`` to stored table ``name`` unless present."""
-    table = store.read(name)
-    if column in table.columns:
-        return table
-    return store.replace(table.withColumn(column, F.lit(None).cast(dtype)), name)
+    """Append a nullable ``column`` to stored table ``name`` unless present; its data files stay as they are."""
+    store.add_column(name, column, dtype)
+    return store.read(name)
 
 
-def keep_allowed(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """Rows whose Symbol is on the allow-list; NULL symbols stay (SQL NOT IN)."""
-    allow = sector_map.where(F.col("Symbol").isNotNull()).select("Symbol").distinct().withColumn("__on", F.lit(True))
-    joined = listing.join(allow, "Symbol", "left")
-    return joined.where(F.col("Symbol").isNull() | F.col("__on")).select(*listing.columns)
+def not_allowed(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """Rows whose Symbol isn't on the allow-list; NULL symbols aren't among them (SQL NOT IN)."""
+    allow = sector_map.where(F.col("Symbol").isNotNull()).select("Symbol")
+    return listing.where(F.col("Symbol").isNotNull()).join(allow, "Symbol", "left_anti")
 
 
 def delete_not_allowed(store: TableStore, name: str, sector_map: DataFrame) -> DataFrame:
-    return store.replace(keep_allowed(store.read(name), sector_map), name)
+    """Delete rows whose symbol isn't allow-listed; only files that hold such rows are rewritten."""
+    allow = sector_map.select("Symbol").distinct()
+    # A NULL symbol is in neither list: it stays.
+    keep = lambda t: t.join(allow, "Symbol", "left_semi").unionByName(t.where(F.col("Symbol").isNull()))
+    store.rewrite(name, lambda t: not_allowed(t, sector_map), lambda t: keep(t).select(*t.columns))
+    return store.read(name)
+
+
+def with_mapped_sector(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """``listing`` with the mapping's last sector of its symbol as ``__sector``, NULL without a match."""
+    mapping = latest_sector_per_symbol(sector_map).withColumnRenamed("Sector_Name", "__sector")
+    return listing.join(mapping, "Symbol", "left")
 
 
 def set_sector_names(listing: DataFrame, sector_map: DataFrame) -> DataFrame:
     """Sector_Name from the mapping's last entry per symbol, NULL without a match."""
-    mapping = latest_sector_per_symbol(sector_map).withColumnRenamed("Sector_Name", "__sector")
-    joined = listing.join(mapping, "Symbol", "left")
-    return joined.select(
+    return with_mapped_sector(listing, sector_map).select(
         *[F.col("__sector").alias("Sector_Name") if c == "Sector_Name" else F.col(c) for c in listing.columns]
     )
 
 
 def update_sector_names(store: TableStore, name: str, sector_map: DataFrame) -> DataFrame:
-    return store.replace(set_sector_names(store.read(name), sector_map), name)
+    """Set every row's sector from the mapping; files whose rows have theirs already stay as they are."""
+    changed = lambda t: with_mapped_sector(t, sector_map).where(~F.col("Sector_Name").eqNullSafe(F.col("__sector")))
+    store.rewrite(name, changed, lambda t: set_sector_names(t, sector_map))
+    return store.read(name)
 
 
 def rename_keys(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:

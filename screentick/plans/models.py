@@ -11,7 +11,8 @@ Plans, as DataFrame -> DataFrame functions:
   sector. The aggregation shrinks the data to sectors x trading days before
   any window runs, so the windows' per-sector partitions stay small at any
   input size; both windows share one sort.
-* ``fact_movie_impact``: films paired with every company row.
+* ``fact_movie_impact``: films paired with every company row, kept as films and
+  sectors with a number of companies.
 * ``dim_time``: the calendar between the first release and last trading day.
 """
 
@@ -27,6 +28,7 @@ from screentick.operators.keys import dense_keys
 from screentick.plans.ingest import CLEANED_FILMS_SQL, LATEST_PRICE_PER_TICKER_DAY_SQL
 from screentick.plans.sql import with_views
 from screentick.schemas import LISTING_COLUMNS
+from screentick.sinks.store import REPEATS
 
 DEFAULT_DIM_GENRES = ("Action", "Adventure", "Comedy", "Drama")
 
@@ -166,20 +168,20 @@ FROM ({SECTOR_DAILY_FACT_SQL})
 
 
 def fact_movie_impact(films: DataFrame, companies: DataFrame, *, distinct_sectors: bool = False) -> DataFrame:
-    """Every film's scores paired with every company row's sector.
+    """Every film's scores with every sector, and in ``_repeats`` how many company rows that has.
 
-    The result is films x company rows by definition. The company side is a
-    dimension broadcast only after a bounded size check; the film side keeps
-    its partitioning, so the output is produced in parallel with no shuffle.
+    Pairing films with company rows repeats each film and sector once per company.
+    Those copies are never stored: ``repeated`` makes them when the table is read.
+    With ``distinct_sectors`` each film and sector counts once.
     """
-    sectors = companies.select("Sector_ID")
+    sectors = companies.groupBy("Sector_ID").agg(F.count(F.lit(1)).alias(REPEATS))
     if distinct_sectors:
-        sectors = sectors.distinct()
+        sectors = sectors.withColumn(REPEATS, F.lit(1).cast("bigint"))
     scores = films.select(
         "Movie_ID", "Release_Date", F.col("Popularity").alias("Popularity_Score"), "Vote_Average"
     )
     paired = scores.crossJoin(sectors)
-    return paired.select("Movie_ID", "Release_Date", "Sector_ID", "Popularity_Score", "Vote_Average")
+    return paired.select("Movie_ID", "Release_Date", "Sector_ID", "Popularity_Score", "Vote_Average", REPEATS)
 
 
 def calendar_bounds(films: DataFrame, stocks: DataFrame) -> DataFrame:

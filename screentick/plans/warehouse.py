@@ -18,12 +18,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from screentick.plans import ingest, models, reports
 from screentick.plans.staging import Staged
 from screentick.schemas import STOCKS
-from screentick.sinks.store import TableStore
+from screentick.sinks.store import TableStore, repeated
 
 STAGING_TABLES = ("movies", "stocks", "symbols_valid_meta")
 DERIVED_TABLES = (
@@ -155,10 +154,10 @@ def build_into(
     builders = {**_staging_builders(spark, data_dir), **_derived_builders(store)}
     for name in names:
         if only_missing and store.exists(name):
-            out.append((name, store.read(name).count(), "kept"))
+            out.append((name, store.rows(name), "kept"))
             continue
-        table = store.replace(builders[name](), name)
-        out.append((name, table.count(), "built"))
+        store.replace(builders[name](), name)
+        out.append((name, store.rows(name), "built"))
     return out
 
 
@@ -172,7 +171,8 @@ def rebuild_derived(store: TableStore) -> list[tuple]:
     """Replace all five derived tables from the stored staging tables."""
     out = []
     for name, build in _derived_builders(store).items():
-        out.append((name, store.replace(build(), name).count()))
+        store.replace(build(), name)
+        out.append((name, store.rows(name)))
     return out
 
 
@@ -193,6 +193,18 @@ def resume_into(store: TableStore, spark: SparkSession, data_dir: str) -> DataFr
     return _summary(spark, built, "Table_Name string, Row_Count bigint, Action string")
 
 
+def warehouse_cleanup(spark: SparkSession, data_dir: str, min_age: float = 0) -> DataFrame:
+    """Build the warehouse, renew its derived tables, and free what the outdated versions take.
+
+    One row per outdated version with its size; see ``TableStore.clean_up``.
+    ``min_age`` spares versions younger than so many seconds.
+    """
+    store = _store(spark)
+    build_into(store, spark, data_dir)
+    rebuild_derived(store)
+    return store.clean_up(min_age)
+
+
 # -- SQL ------------------------------------------------------------------------
 
 # Every pair of a film and a company row; its rows are made only for a statement that names it.
@@ -213,17 +225,23 @@ def query_store(store: TableStore, statement: str) -> DataFrame:
     Anything else, and a statement that names an unknown table, raises.
     """
     spark = store.spark
-    names = store.register_views()
-    if PAIRS not in names:
-        _derived_builders(store)[PAIRS]().createOrReplaceTempView(PAIRS)
-        names.append(PAIRS)
+    tables = {name: store.read(name) for name in store.tables()}
+    if PAIRS not in tables:
+        tables[PAIRS] = repeated(_derived_builders(store)[PAIRS]())
+    # The caller's own views of these names come back afterwards.
+    views = {t.name.lower() for t in spark.catalog.listTables() if t.isTemporary}
+    hidden = {name: spark.table(name) for name in tables if name.lower() in views}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     try:
         # Only a query can stand in brackets, so nothing that changes a table gets past this line.
         spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
         return spark.sql(statement)
     finally:
-        for name in names:
+        for name in tables:
             spark.catalog.dropTempView(name)
+        for name, view in hidden.items():
+            view.createOrReplaceTempView(name)
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = WEEKDAY_CHANGES) -> DataFrame:
@@ -245,16 +263,10 @@ def audit_store(store: TableStore, spark: SparkSession, names=WAREHOUSE_TABLES)
         if not store.exists(name):
             rows.append((name, False, None, None))
             continue
-        t = store.read(name)
-        sample = t.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in t.columns if _sortable(t.schema[c].dataType)])
-        rows.append((name, True, t.count(), len(sample.limit(SAMPLE_ROWS).collect())))
+        rows.append((name, True, store.rows(name), len(store.sample(name, SAMPLE_ROWS).collect())))
     return spark.createDataFrame(rows, "Table_Name string, Exists boolean, Row_Count bigint, Sample_Rows bigint")
 
 
-def _sortable(dt: T.DataType) -> bool:
-    return not isinstance(dt, (T.MapType,))
-
-
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then audit its eight tables and store the audit."""
     store = _store(spark)

@@ -1,12 +1,18 @@
 """A folder of named Parquet tables with atomic replacement.
 
-Parquet has no transactions, so every write goes to a new version folder
-``<root>/<table>/v-<time>-<id>``. Spark's committer writes ``_SUCCESS`` only
-once all tasks have committed; a version counts only with that marker, and
-readers take the newest complete version. A reader therefore sees the old
-table or the new one, never a half-written one, and a job that stopped
-mid-write leaves a version that is simply ignored. Replacing a table that is
-being read is safe for the same reason: the new data goes elsewhere.
+Every write goes to a new version folder ``<root>/<table>/v-<time>-<id>``. A
+version counts once its description ``_table.json`` is there, which is written
+last and under another name first. Readers take the newest complete version: they
+see the old table or the new one, never a half-written one, and a job that stopped
+mid-write leaves a version that is simply ignored.
+
+The description holds the table's columns, its number of rows (counted while
+they were written) and the folders that its rows lie in. So a new version can
+add a column without writing data, or rewrite only the files that hold changed rows
+and take all others over from older versions.
+
+Rows that repeat many times can be stored once, with their number in the column
+``_repeats``; reading gives each as often as that.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works on
 local disk, HDFS or object stores.
@@ -14,13 +20,35 @@ local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+REPEATS = "_repeats"
+
+_DESCRIPTION = "_table.json"
 _MARKER = "_SUCCESS"
+_FILE = "_stored_in"
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation whose ``rows`` tells how many it had once it has been written."""
+    observed = Observation()
+    rows = F.sum(REPEATS) if REPEATS in df.columns else F.count(F.lit(1))
+    return df.observe(observed, F.coalesce(rows, F.lit(0)).alias("rows")), observed
+
+
+def repeated(df: DataFrame) -> DataFrame:
+    """Each row as often as its column ``_repeats`` says, without that column."""
+    if REPEATS not in df.columns:
+        return df
+    return df.withColumn(REPEATS, F.explode(F.array_repeat(F.lit(True), F.col(REPEATS).cast("int")))).drop(REPEATS)
 
 
 class TableStore:
@@ -29,28 +57,27 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: list[str] = []  # version folders that this object has written
 
     # -- layout -------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[str]:
+        """Paths of all complete versions, the oldest first."""
         d = self._Path(self._table_dir(name))
         if not self._fs.exists(d):
             return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(d) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("v-"))
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(d) if s.isDirectory())
+        paths = [f"{self._table_dir(name)}/{n}" for n in names if n.startswith("v-")]
+        return [p for p in paths if self._fs.exists(self._Path(f"{p}/{_DESCRIPTION}"))]
 
     def current_path(self, name: str) -> str | None:
         """Path of the newest complete version of ``name``, or None."""
-        for v in reversed(self._versions(name)):
-            p = f"{self._table_dir(name)}/{v}"
-            if self._fs.exists(self._Path(f"{p}/{_MARKER}")):
-                return p
-        return None
+        return next(reversed(self._versions(name)), None)
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -63,23 +90,113 @@ class TableStore:
         names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
         return sorted(n for n in names if not n.startswith((".", "_")) and self.exists(n))
 
-    # -- reads --------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
+    # -- descriptions -------------------------------------------------------
+    def _describe(self, path: str, schema: T.StructType, rows: int, parts: list[dict]) -> None:
+        """Complete the version at ``path``."""
+        text = json.dumps({"rows": rows, "parts": parts, "schema": schema.jsonValue()})
+        unfinished = self._Path(f"{path}/{_DESCRIPTION}.tmp")
+        out = self._fs.create(unfinished, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        self._fs.rename(unfinished, self._Path(f"{path}/{_DESCRIPTION}"))
+
+    def _description(self, path: str) -> dict:
+        stream = self._fs.open(self._Path(f"{path}/{_DESCRIPTION}"))
+        try:
+            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _current(self, name: str) -> dict:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(path)
+        return self._description(path)
+
+    # -- reads --------------------------------------------------------------
+    def _stored(self, name: str, version: dict, *, with_file: bool = False) -> DataFrame:
+        """The rows as they are stored; ``with_file`` adds the file that each lies in."""
+        schema = T.StructType.fromJson(version["schema"])
+        frames = []
+        for part in version["parts"]:
+            rows = self.spark.read.schema(schema).parquet(f"{self._table_dir(name)}/{part['folder']}")
+            if part["without"]:  # left out before anything is read
+                rows = rows.where(~F.col("_metadata.file_name").isin(part["without"]))
+            if with_file:
+                rows = rows.select("*", F.concat(F.lit(f"{part['folder']}/"), "_metadata.file_name").alias(_FILE))
+            frames.append(rows)
+        return reduce(DataFrame.unionByName, frames)
+
+    def read(self, name: str) -> DataFrame:
+        return repeated(self._stored(name, self._current(name)))
+
+    def rows(self, name: str) -> int:
+        """The number of rows, known since they were written."""
+        return self._current(name)["rows"]
+
+    def sample(self, name: str, size: int) -> DataFrame:
+        """The first ``size`` rows in order of all columns."""
+        stored = self._stored(name, self._current(name))
+        keys = [F.col(f"`{f.name}`").asc_nulls_last() for f in stored.schema if not isinstance(f.dataType, T.MapType)]
+        return repeated(stored.orderBy(*keys).limit(size)).limit(size)
 
     # -- writes -------------------------------------------------------------
     def new_version_path(self, name: str) -> str:
         stamp = f"{time.time_ns():020d}"
         return f"{self._table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
+    def _new_version(self, name: str) -> tuple[str, str]:
+        """A new version's path, and the folder of its data as descriptions name it."""
+        path = self.new_version_path(name)
+        self._made.append(path)
+        return path, f"{path.rpartition('/')[2]}/data"
+
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return the stored table."""
-        path = self.new_version_path(name)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        path, data = self._new_version(name)
+        df, observed = counted(df)
+        df.write.parquet(f"{path}/data")
+        self._describe(path, df.schema, observed.get["rows"], [{"folder": data, "without": []}])
+        return repeated(self._stored(name, self._description(path)))
+
+    def add_column(self, name: str, column: str, dtype: T.DataType) -> bool:
+        """Add a nullable last column unless the table has it; no data is written. Tells whether it was new."""
+        version = self._current(name)
+        schema = T.StructType.fromJson(version["schema"])
+        if column in schema.fieldNames():
+            return False
+        at = next((i for i, f in enumerate(schema) if f.name == REPEATS), len(schema))
+        fields = [*schema.fields[:at], T.StructField(column, dtype), *schema.fields[at:]]
+        path, _ = self._new_version(name)
+        self._fs.mkdirs(self._Path(path))
+        self._describe(path, T.StructType(fields), version["rows"], version["parts"])
+        return True
+
+    def rewrite(
+        self, name: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> int:
+        """Apply ``change`` to the files that hold ``affected`` rows; returns how many those are.
+
+        ``affected`` filters rows, and ``change`` must leave all others as they
+        are. Files without an affected row belong to the new version unread.
+        """
+        version = self._current(name)
+        rows = self._stored(name, version, with_file=True)
+        # Spark keeps the list of a table's files as well.
+        files = [r[0] for r in affected(rows).select(_FILE).distinct().collect()]
+        if not files:
+            return 0
+        old, before = counted(rows.where(F.col(_FILE).isin(files)).drop(_FILE))
+        path, data = self._new_version(name)
+        new, after = counted(change(old))
+        new.write.parquet(f"{path}/data")
+        parts = []
+        for part in version["parts"]:
+            gone = [f.rpartition("/")[2] for f in files if f.rpartition("/")[0] == part["folder"]]
+            parts.append({"folder": part["folder"], "without": part["without"] + gone})
+        count = version["rows"] - before.get["rows"] + after.get["rows"]
+        self._describe(path, T.StructType.fromJson(version["schema"]), count, [*parts, {"folder": data, "without": []}])
+        return len(files)
 
     def create_if_absent(self, df: DataFrame, name: str) -> tuple[DataFrame, bool]:
         """Write ``df`` only when ``name`` has no complete version.
@@ -94,6 +211,40 @@ class TableStore:
         """Create ``name`` with ``schema`` and no rows unless it exists."""
         return self.create_if_absent(self.spark.createDataFrame([], schema), name)
 
+    # -- outdated versions ----------------------------------------------------
+    def outdated(self, name: str, min_age: float = 0) -> list[str]:
+        """Version folders that no longer serve anyone, the oldest first.
+
+        The newest complete version stays, as do those younger than ``min_age``
+        seconds, whose readers may not have finished, and all folders that these
+        take rows from.
+        """
+        d = self._Path(self._table_dir(name))
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(d) if s.getPath().getName().startswith("v-"))
+        complete = [p.rpartition("/")[2] for p in self._versions(name)]
+        since = time.time_ns() - int(min_age * 1e9)
+        kept = {n for n in names if int(n.split("-")[1]) > since} | set(complete[-1:])
+        for version in kept & set(complete):
+            parts = self._description(f"{self._table_dir(name)}/{version}")["parts"]
+            kept |= {part["folder"].split("/")[0] for part in parts}
+        return [f"{self._table_dir(name)}/{n}" for n in names if n not in kept]
+
+    def clean_up(self, min_age: float = 0) -> DataFrame:
+        """Remove outdated versions that this object wrote itself; one row per outdated version.
+
+        Those of earlier runs are only reported, for whoever owns the folder to remove.
+        """
+        found = []
+        for name in self.tables():
+            for path in self.outdated(name, min_age):
+                size = self._fs.getContentSummary(self._Path(path)).getLength()
+                mine = path in self._made
+                if mine:
+                    self._fs.delete(self._Path(path), True)
+                    self._made.remove(path)
+                found.append((name, path.rpartition("/")[2], size, mine))
+        return self.spark.createDataFrame(found, "Table_Name string, Version string, Bytes bigint, Removed boolean")
+
     # -- append-only tables ---------------------------------------------------
     def _batches(self, name: str) -> list[str]:
         d = self._Path(self._table_dir(name))
@@ -121,10 +272,3 @@ class TableStore:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
-
-    def register_views(self) -> list[str]:
-        """Expose every complete table as a temporary view under its name."""
-        names = self.tables()
-        for n in names:
-            self.read(n).createOrReplaceTempView(n)
-        return names

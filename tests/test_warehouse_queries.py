@@ -6,9 +6,10 @@ import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screentick.plans import exchange, warehouse
+from screentick.plans import exchange, maintenance, models, warehouse
 from screentick.plans.ingest import warehouse_store
 from screentick.schemas import struct
 from screentick.sources import csv_folder
@@ -89,3 +90,45 @@ def test_csv_folder_is_read_whole(spark, tmp_path):
     records = csv_folder.split_texts(csv_folder.read_texts(spark, str(tmp_path)))
     assert csv_folder.column_names(records) == ["a", "b"]
     assert [r.fields for r in records.where("record_no = 1").collect()] == [["1", "x\ny"]]
+
+
+def test_views_of_the_caller_stay(spark, store):
+    spark.range(3).createOrReplaceTempView("stocks")
+    try:
+        assert warehouse.query_store(store, "SELECT count(*) FROM stocks").first()[0] == 4
+        assert spark.table("stocks").count() == 3
+    finally:
+        spark.catalog.dropTempView("stocks")
+
+
+def test_film_and_sector_pairs_are_stored_once(spark):
+    store = warehouse_store(spark)
+    films = spark.createDataFrame([(i, D1, 1.0, 2.0) for i in range(5)], "Movie_ID long, Release_Date date, Popularity double, Vote_Average double")
+    sizes = []
+    for companies in (10, 1000):
+        rows = spark.range(companies).selectExpr("if(id % 3 = 0, 1L, NULL) AS Sector_ID")
+        pairs = store.replace(models.fact_movie_impact(films, rows), "pairs")
+        assert pairs.count() == store.rows("pairs") == 5 * companies
+        assert pairs.where("Sector_ID = 1 AND Movie_ID = 0").count() == (companies + 2) // 3
+        sizes.append(spark.read.parquet(store.current_path("pairs") + "/data").count())
+    assert sizes == [10, 10]
+    assert store.replace(models.fact_movie_impact(films, rows, distinct_sectors=True), "pairs").count() == 10
+
+
+def test_changes_leave_other_files(spark):
+    store = warehouse_store(spark)
+    rows = [("A", None), ("B", "Film"), (None, "Film"), ("Z", None), ("Z", None)]
+    listing = spark.createDataFrame(rows, "Symbol string, Sector_Name string")
+    entries = spark.createDataFrame([(1, "A", "Old"), (2, "A", "Film"), (3, "B", "Film")], "entry_no long, Symbol string, Sector_Name string")
+    store.replace(listing.repartitionByRange(3, "Symbol"), "listing")
+    files = lambda: {r[0] for r in store.read("listing").select(F.input_file_name()).distinct().collect()}
+    before = files()
+    assert sorted(map(tuple, maintenance.delete_not_allowed(store, "listing", entries).na.fill("-").collect())) == [
+        ("-", "Film"), ("A", "-"), ("B", "Film")
+    ]
+    assert before & files()
+    updated = maintenance.update_sector_names(store, "listing", entries)
+    assert sorted(map(tuple, updated.na.fill("-").collect())) == [("-", "-"), ("A", "Film"), ("B", "Film")]
+    path = store.current_path("listing")
+    maintenance.update_sector_names(store, "listing", entries)
+    assert store.current_path("listing") == path

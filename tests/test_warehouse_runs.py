@@ -15,13 +15,11 @@ def test_resume_after_stop_equals_full_build(spark, odd):
     full = warehouse_store(spark)
     warehouse.build_into(full, spark, odd)
     stopped = warehouse_store(spark)
-    # a stop after the three staging tables, with a half-written fourth (no commit marker)
+    # a stop after the three staging tables, with a half-written fourth (not yet described)
     builders = warehouse._staging_builders(spark, odd)
     for name in warehouse.STAGING_TABLES:
         stopped.replace(builders[name](), name)
-    stopped.spark.createDataFrame([(1,)], "x int").write.parquet(stopped.root + "/Dim_Movie/v-00000000000000000001-half")
-    fs_marker = stopped._Path(stopped.root + "/Dim_Movie/v-00000000000000000001-half/_SUCCESS")
-    stopped._fs.delete(fs_marker, False)
+    spark.createDataFrame([(1,)], "x int").write.parquet(stopped.root + "/Dim_Movie/v-00000000000000000001-half/data")
     actions = {r.Table_Name: r.Action for r in warehouse.resume_into(stopped, spark, odd).collect()}
     assert [actions[n] for n in warehouse.STAGING_TABLES] == ["kept"] * 3
     assert all(actions[n] == "built" for n in warehouse.DERIVED_TABLES)
@@ -40,3 +38,9 @@ def test_rebuild_twice_is_identical(spark, odd):
     second = warehouse.rebuild_derived(store)
     assert first == second
     assert snapshot == {n: _table_rows(store, n) for n in snapshot}
+
+
+def test_cleanup_reports_what_it_frees(spark, odd):
+    freed = warehouse.warehouse_cleanup(spark, odd).collect()
+    assert sorted(r.Table_Name for r in freed) == sorted(warehouse.DERIVED_TABLES)
+    assert all(r.Removed and r.Bytes > 0 for r in freed)
