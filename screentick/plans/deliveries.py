@@ -1,7 +1,8 @@
 """Newly downloaded price archives: loading them, and bringing the warehouse up to date with them.
 
 A refresh gives what a full rebuild over old and new lines would, but rewrites
-only the months of stocks that the archives touch. Merging keeps a maximum per
+only the months of stocks that the archives touch, and the sector facts from the
+first of them on. Merging keeps a maximum per
 ticker and day, so archives can come in any order, together or alone, and
 again. Which archives are done is noted last; after a stop, the next run
 applies the unfinished ones again.
@@ -9,10 +10,13 @@ applies the unfinished ones again.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screentick.plans.ingest import warehouse_store
-from screentick.plans.models import with_previous_and_volatility
+from screentick.plans.moments import month_ends, running_facts
 from screentick.plans.staging import Staged
 from screentick.sinks.store import TableStore
 from screentick.sources import price_archives
@@ -21,6 +25,10 @@ from screentick.streaming.prices import SECTOR_TABLE, apply_lines
 FACTS = "Fact_Sector_Stock_Performance"
 COMPANIES = "Dim_Company_Sector"
 APPLIED = "applied_archives"
+MOMENTS = "sector_moments"
+
+FACT_COLUMNS = ["Date", "Sector_ID", "Average_Close_Price", "Volatility", "Volume", "Previous_Close_Price"]
+FACT_FILES = 16
 
 
 def load_archives(store: TableStore, archives: DataFrame) -> DataFrame:
@@ -36,10 +44,29 @@ def price_archives_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh(store: TableStore, lines: DataFrame, sector_map: DataFrame) -> None:
-    apply_lines(store, lines, sector_map, store.read(COMPANIES))
-    facts = with_previous_and_volatility(store.read(SECTOR_TABLE))
-    columns = ["Date", "Sector_ID", "Average_Close_Price", "Volatility", "Volume", "Previous_Close_Price"]
-    store.replace(facts.select(columns), FACTS)
+    """Merge lines into the stored prices and renew the facts from the first month they touch."""
+    first_day = apply_lines(store, lines, sector_map, store.read(COMPANIES))
+    renew_facts(store, store.read(SECTOR_TABLE), first_day)
+
+
+def renew_facts(store: TableStore, daily: DataFrame, first_day: date | None) -> None:
+    """Bring the stored facts up to date with daily sector prices that changed from ``first_day`` on.
+
+    How prices ran until then is taken from the moments stored at the end of
+    each sector's months, so no earlier day is computed again.
+    """
+    if not store.exists(FACTS):
+        new = store.replace(running_facts(daily), "renewed_facts")
+        store.replace(month_ends(new), MOMENTS)
+        # Files by date, so that later changes leave the older ones alone.
+        store.replace(new.select(FACT_COLUMNS).repartitionByRange(FACT_FILES, "Date"), FACTS)
+    elif first_day is not None:
+        month = F.lit(first_day.replace(day=1))
+        before = store.read(MOMENTS).where(F.col("Month") < month)
+        new = store.replace(running_facts(daily.where(F.col("Date") >= month), before), "renewed_facts")
+        # Moments first: after a stop the same lines come again, and need only those of earlier months.
+        store.replace_where(MOMENTS, F.col("Month") >= month, month_ends(new))
+        store.replace_where(FACTS, F.col("Date") >= month, new.select(FACT_COLUMNS))
 
 
 def apply_archives(store: TableStore, archives: DataFrame, sector_map: DataFrame) -> None:

@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,8 +184,20 @@ class TableStore:
         rows = self._stored(name, version, with_file=True)
         # Spark keeps the list of a table's files as well.
         files = [r[0] for r in affected(rows).select(_FILE).distinct().collect()]
-        if not files:
-            return 0
+        if files:
+            self._revise(name, version, files, change)
+        return len(files)
+
+    def replace_where(self, name: str, condition: Column, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that ``condition`` holds for; files without such rows stay."""
+        version = self._current(name)
+        found = self._stored(name, version, with_file=True).where(condition).select(_FILE).distinct().collect()
+        stays = ~F.coalesce(condition, F.lit(False))
+        self._revise(name, version, [r[0] for r in found], lambda old: old.where(stays).unionByName(rows))
+
+    def _revise(self, name: str, version: dict, files: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """A new version in which ``change`` of their rows replaces ``files``."""
+        rows = self._stored(name, version, with_file=True)
         old, before = counted(rows.where(F.col(_FILE).isin(files)).drop(_FILE))
         path, data = self._new_version(name)
         new, after = counted(change(old))
@@ -196,7 +208,6 @@ class TableStore:
             parts.append({"folder": part["folder"], "without": part["without"] + gone})
         count = version["rows"] - before.get["rows"] + after.get["rows"]
         self._describe(path, T.StructType.fromJson(version["schema"]), count, [*parts, {"folder": data, "without": []}])
-        return len(files)
 
     def create_if_absent(self, df: DataFrame, name: str) -> tuple[DataFrame, bool]:
         """Write ``df`` only when ``name`` has no complete version.

@@ -18,6 +18,8 @@ which files have been processed.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -90,12 +92,18 @@ def refresh_sector_days(store: TableStore, state: DataFrame, companies: DataFram
     return store.replace(fresh, SECTOR_TABLE)
 
 
-def apply_lines(store: TableStore, lines: DataFrame, sector_map: DataFrame, companies: DataFrame | None = None) -> None:
-    """Merge price lines into the stored stocks and, with ``companies``, into the sector aggregate."""
+def apply_lines(
+    store: TableStore, lines: DataFrame, sector_map: DataFrame, companies: DataFrame | None = None
+) -> date | None:
+    """Merge price lines into the stored stocks and, with ``companies``, into the sector aggregate.
+
+    Returns the first day that had lines, None if there were none.
+    """
     candidates = store.replace(batch_candidates(lines, sector_map), "incoming_lines")
     state = merge_into_state(store, candidates)
     if companies is not None and state is not None:
         refresh_sector_days(store, state, companies, candidates.select("Date").distinct())
+    return candidates.agg(F.min("Date")).first()[0]
 
 
 def start_upsert(
