@@ -54,6 +54,15 @@ def assign_row_ids(
     )
 
 
+def assign_ids_by_key(df: DataFrame, key: Sequence[str], id_col: str) -> DataFrame:
+    """Number the rows of ``df`` 1..N in order of their unique, non-NULL ``key`` columns.
+
+    Only the key columns are sorted and written; the other columns, however
+    long, are joined to the numbers afterwards.
+    """
+    return df.join(assign_row_ids(df.select(*key), key, id_col), list(key))
+
+
 def dense_keys(df: DataFrame, value_col: str, key_col: str) -> DataFrame:
     """Add ``key_col``: dense rank from 1 of ``value_col`` over its distinct values.
 

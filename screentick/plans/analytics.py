@@ -8,7 +8,6 @@ partition by ticker, one row per ticker and day after the staging load.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from screentick.plans.models import (
     COMPANY_DIMENSION_SQL,
     SECTOR_DAILY_FACT_SQL,
     SECTOR_RETURNS_FACT_SQL,
-    dim_time,
     sector_prices,
 )
 from screentick.plans.sql import with_views
@@ -162,7 +160,7 @@ MONTHLY_RELEASE_ACTIVITY_SQL = with_views(
 def monthly_release_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month of the warehouse calendar: releases and trading days."""
     s = Staged(spark, data_dir)
-    return release_activity(dim_time(s.films, s.stocks), s.films, s.stocks)
+    return release_activity(s.dim_time, s.release_dates, s.stocks)
 
 
 def trading_min_bounds(films: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -183,7 +181,7 @@ RELEASE_TRADING_MIN_BOUNDS_SQL = with_views(
 
 def release_trading_min_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Staged(spark, data_dir)
-    return trading_min_bounds(s.films, s.stocks)
+    return trading_min_bounds(s.release_dates, s.stocks)
 
 
 # -- returns and volatility ---------------------------------------------------------
@@ -233,79 +231,18 @@ def sector_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_volatility(Staged(spark, data_dir).fact_sector_returns)
 
 
-_PAIR_SCHEMA = (
-    "Sector_A bigint, Sector_B bigint, n double, sx double, sy double, sxx double, syy double, sxy double, "
-    "xmin double, xmax double, ymin double, ymax double"
-)
-
-
-def _pair_sums(ids: list[int]):
-    """Per partition of the day-by-sector table: masked sums for every sector pair.
-
-    For the days where both sectors have a value: count, sums, sums of
-    squares and of products, and the value range (to detect zero variance
-    exactly). One row per pair and partition leaves each task.
-    """
-    import numpy as np
-
-    cols = [str(i) for i in ids]
-    upper = np.triu_indices(len(ids), k=1)
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[cols].to_numpy(dtype=float)
-            m = ~np.isnan(x)
-            x0 = np.where(m, x, 0.0)
-            mf = m.astype(float)
-            both = m[:, :, None] & m[:, None, :]
-            xa = np.broadcast_to(x[:, :, None], both.shape)
-            xb = np.broadcast_to(x[:, None, :], both.shape)
-            stats = {
-                "n": mf.T @ mf, "sx": x0.T @ mf, "sy": mf.T @ x0,
-                "sxx": (x0 * x0).T @ mf, "syy": mf.T @ (x0 * x0), "sxy": x0.T @ x0,
-                "xmin": np.where(both, xa, np.inf).min(axis=0), "xmax": np.where(both, xa, -np.inf).max(axis=0),
-                "ymin": np.where(both, xb, np.inf).min(axis=0), "ymax": np.where(both, xb, -np.inf).max(axis=0),
-            }
-            out = {"Sector_A": np.array(ids)[upper[0]], "Sector_B": np.array(ids)[upper[1]]}
-            out.update({k: v[upper] for k, v in stats.items()})
-            yield pd.DataFrame(out)
-
-    return run
-
-
 def return_correlation(returns: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of sectors over their common days.
 
-    The facts are pivoted to one row per day and one column per sector; each
-    task turns its days into masked sums for all sector pairs with a few
-    matrix products, and Spark adds those partial sums per pair. No per-day
-    pair rows are materialised, and the work grows with days x sectors^2 /
-    partitions per task.
+    Sectors are few and facts daily, so the pairs of a day are few whatever
+    the number of prices behind them.
     """
     values = returns.where(F.col("Price_Change_Percent").isNotNull())
-    ids = sorted(r[0] for r in values.select("Sector_ID").distinct().collect())
-    if len(ids) < 2:
-        return returns.sparkSession.createDataFrame([], "Sector_A bigint, Sector_B bigint, Days bigint, Correlation double")
-    wide = values.groupBy("Date").pivot("Sector_ID", ids).agg(F.first("Price_Change_Percent"))
-    wide = wide.select(*[F.col(f"`{i}`").cast("double").alias(str(i)) for i in ids])
-    partial = wide.mapInPandas(_pair_sums(ids), _PAIR_SCHEMA)
-    total = partial.groupBy("Sector_A", "Sector_B").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
-        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
-        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
-    )
-    n = F.col("n")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    varies = (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
-    corr = F.least(F.greatest(cov / F.sqrt(vx * vy), F.lit(-1.0)), F.lit(1.0))
-    return total.where(n >= 1).select(
-        "Sector_A", "Sector_B", n.cast("bigint").alias("Days"),
-        F.when((n >= 2) & varies & (vx > 0) & (vy > 0), corr).alias("Correlation"),
-    )
+    a = values.select("Date", F.col("Sector_ID").alias("Sector_A"), F.col("Price_Change_Percent").alias("a"))
+    b = values.select("Date", F.col("Sector_ID").alias("Sector_B"), F.col("Price_Change_Percent").alias("b"))
+    pairs = a.join(b, "Date").where("Sector_A < Sector_B").groupBy("Sector_A", "Sector_B")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.agg(F.count("*").alias("Days"), F.when(varies, F.corr("a", "b")).alias("Correlation"))
 
 
 SECTOR_CORRELATION_SQL = with_views(

@@ -22,7 +22,7 @@ from screentick.functions.columns import (
     stock_file_ticker,
     whole_number,
 )
-from screentick.operators.keys import assign_row_ids
+from screentick.operators.keys import assign_ids_by_key
 from screentick.operators.tags import split_tags, tag_flags, tag_vocabulary, vocabulary_in_order
 from screentick.schemas import CATALOGUE_FIELDS, STOCKS
 from screentick.session import scratch_path
@@ -109,11 +109,20 @@ def distinct_catalogue_rows(catalogue: DataFrame) -> DataFrame:
     return catalogue.distinct()
 
 
+def dated_rows(catalogue: DataFrame) -> DataFrame:
+    """Catalogue rows whose release date has ISO shape, exact copies counted once."""
+    return distinct_catalogue_rows(catalogue).where(has_iso_shape("Release_Date"))
+
+
+def release_dates(catalogue: DataFrame) -> DataFrame:
+    """Just the ``Release_Date`` of each cleaned film, without the cost of numbering them."""
+    return dated_rows(catalogue).select(iso_date("Release_Date").alias("Release_Date"))
+
+
 def clean_movies(catalogue: DataFrame) -> DataFrame:
     """Films with ISO-shaped release dates, numbered 1..N by (file_path, line_no)."""
     require_columns(catalogue, ["Release_Date", "Genre"], "the film catalogue")
-    kept = distinct_catalogue_rows(catalogue).where(has_iso_shape("Release_Date"))
-    numbered = assign_row_ids(kept, [F.col("file_path").asc(), F.col("line_no").asc()], "Movie_ID")
+    numbered = assign_ids_by_key(dated_rows(catalogue), ["file_path", "line_no"], "Movie_ID")
     passthrough = [c for c in CATALOGUE_FIELDS if c not in ("Release_Date", "Genre")]
     return numbered.select(
         "Movie_ID",

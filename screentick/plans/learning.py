@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screentick.plans.ingest import warehouse_store
 from screentick.plans.releases import aligned_films, window_returns
 from screentick.plans.staging import Staged
 
@@ -76,7 +77,9 @@ def train_and_predict(samples: DataFrame) -> DataFrame:
 def release_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out and training predictions of whether each sector rises on release days."""
     s = Staged(spark, data_dir)
-    return train_and_predict(direction_samples(s.films, s.stocks, s.fact_sector_returns))
+    samples = direction_samples(s.films, s.stocks, s.fact_sector_returns)
+    # Fitting goes over the samples many times.
+    return train_and_predict(warehouse_store(spark).replace(samples, "release_samples"))
 
 
 def accuracy(predictions: DataFrame, split: str = "test") -> float | None:
@@ -115,4 +118,5 @@ def cluster_sectors(features: DataFrame, k: int = MAX_CLUSTERS, seed: int = 7) -
 def sector_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors grouped by similar return behaviour around film releases."""
     s = Staged(spark, data_dir)
-    return cluster_sectors(sector_features(s.films, s.stocks, s.fact_sector_returns))
+    features = sector_features(s.films, s.stocks, s.fact_sector_returns)
+    return cluster_sectors(warehouse_store(spark).replace(features, "sector_features"))

@@ -226,7 +226,6 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gaps(stocks: DataFrame) -> DataFrame:
     market = assign_row_ids(stocks.select("Date").distinct(), ["Date"], "__idx")
-    market = market
     per_ticker = stocks.groupBy("Stock_ID").agg(
         F.min("Date").alias("First_Date"), F.max("Date").alias("Last_Date"), F.count(F.lit(1)).alias("Present_Days")
     )

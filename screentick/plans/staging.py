@@ -63,6 +63,10 @@ class Staged:
     def films(self) -> DataFrame:
         return ingest.clean_movies(self.movie_catalogue)
 
+    @cached_property
+    def release_dates(self) -> DataFrame:
+        return ingest.release_dates(self.movie_catalogue)
+
     @cached_property
     def symbols(self) -> DataFrame:
         return models.enrich_symbols(self.listed_symbols, self.sector_map)
@@ -86,7 +90,7 @@ class Staged:
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return models.dim_time(self.films, self.stocks)
+        return models.dim_time(self.release_dates, self.stocks)
 
     def fact_movie_impact(self, distinct_sectors: bool = False) -> DataFrame:
         return models.fact_movie_impact(self.films, self.dim_company_sector, distinct_sectors=distinct_sectors)

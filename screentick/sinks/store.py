@@ -6,8 +6,8 @@ last and under another name first. Readers take the newest complete version: the
 see the old table or the new one, never a half-written one, and a job that stopped
 mid-write leaves a version that is simply ignored.
 
-The description holds the table's columns, its number of rows (counted while
-they were written) and the folders that its rows lie in. So a new version can
+The description holds the table's columns, its number of rows (taken from
+the files' footers) and the folders that its rows lie in. So a new version can
 add a column without writing data, or rewrite only the files that hold changed rows
 and take all others over from older versions.
 
@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,11 +37,11 @@ _MARKER = "_SUCCESS"
 _FILE = "_stored_in"
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df``, and an observation whose ``rows`` tells how many it had once it has been written."""
-    observed = Observation()
-    rows = F.sum(REPEATS) if REPEATS in df.columns else F.count(F.lit(1))
-    return df.observe(observed, F.coalesce(rows, F.lit(0)).alias("rows")), observed
+def count_stored(df: DataFrame) -> int:
+    """Number of rows of a Parquet scan, from the files' footers; only ``_repeats`` has to be read."""
+    if REPEATS not in df.columns:
+        return df.count()
+    return df.agg(F.sum(REPEATS)).first()[0] or 0
 
 
 def repeated(df: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ class TableStore:
         return repeated(self._stored(name, self._current(name)))
 
     def rows(self, name: str) -> int:
-        """The number of rows, known since they were written."""
+        """The number of rows, noted when they were written."""
         return self._current(name)["rows"]
 
     def sample(self, name: str, size: int) -> DataFrame:
@@ -154,10 +154,10 @@ class TableStore:
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return the stored table."""
         path, data = self._new_version(name)
-        df, observed = counted(df)
         df.write.parquet(f"{path}/data")
-        self._describe(path, df.schema, observed.get["rows"], [{"folder": data, "without": []}])
-        return repeated(self._stored(name, self._description(path)))
+        written = self.spark.read.schema(df.schema).parquet(f"{path}/data")
+        self._describe(path, df.schema, count_stored(written), [{"folder": data, "without": []}])
+        return repeated(written)
 
     def add_column(self, name: str, column: str, dtype: T.DataType) -> bool:
         """Add a nullable last column unless the table has it; no data is written. Tells whether it was new."""
@@ -198,16 +198,17 @@ class TableStore:
     def _revise(self, name: str, version: dict, files: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """A new version in which ``change`` of their rows replaces ``files``."""
         rows = self._stored(name, version, with_file=True)
-        old, before = counted(rows.where(F.col(_FILE).isin(files)).drop(_FILE))
+        old = rows.where(F.col(_FILE).isin(files)).drop(_FILE)
+        schema = T.StructType.fromJson(version["schema"])
         path, data = self._new_version(name)
-        new, after = counted(change(old))
-        new.write.parquet(f"{path}/data")
+        change(old).select(schema.fieldNames()).write.parquet(f"{path}/data")
+        written = self.spark.read.schema(schema).parquet(f"{path}/data")
         parts = []
         for part in version["parts"]:
             gone = [f.rpartition("/")[2] for f in files if f.rpartition("/")[0] == part["folder"]]
             parts.append({"folder": part["folder"], "without": part["without"] + gone})
-        count = version["rows"] - before.get["rows"] + after.get["rows"]
-        self._describe(path, T.StructType.fromJson(version["schema"]), count, [*parts, {"folder": data, "without": []}])
+        count = version["rows"] - count_stored(old) + count_stored(written)
+        self._describe(path, schema, count, [*parts, {"folder": data, "without": []}])
 
     def create_if_absent(self, df: DataFrame, name: str) -> tuple[DataFrame, bool]:
         """Write ``df`` only when ``name`` has no complete version.

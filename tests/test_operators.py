@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from screentick.operators.keys import assign_row_ids, dense_keys
+from screentick.operators.keys import assign_ids_by_key, assign_row_ids, dense_keys
 from screentick.operators.tags import split_tags, tag_flags
 from screentick.plans import models
 from screentick.plans.releases import next_day_map
@@ -25,6 +25,17 @@ def test_distributed_row_ids_are_gap_free_and_stable(spark):
         assert ids == expected
 
 
+def test_only_keys_are_written_for_numbering(spark):
+    df = spark.range(200).selectExpr("id % 7 AS file", "id AS line", "repeat('long text ', 50) AS overview")
+    expected = {k: n for n, k in enumerate(sorted((i % 7, i) for i in range(200)), start=1)}
+    for parts in (1, 9):
+        numbered = assign_ids_by_key(df.repartition(parts), ["file", "line"], "number")
+        assert {(r.file, r.line): r.number for r in numbered.collect()} == expected
+        plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+        written = [line for line in plan.splitlines() if "LogicalRDD" in line]
+        assert written and not any("overview" in line for line in written)
+
+
 def test_dense_keys_null_last_and_shared(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("a",), ("a ",)], "name string")
     got = sorted((r.name or "~", r.k) for r in dense_keys(df, "name", "k").collect())

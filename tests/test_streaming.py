@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from screentick.plans import exchange, warehouse
 from screentick.plans.ingest import price_files_ingest, warehouse_store
 from screentick.plans.staging import Staged
@@ -12,6 +14,9 @@ from screentick.streaming import catalogue, fetch_windows, jobs, prices
 from tests.oracle import assert_same, duck, rows_of
 
 
+JOBS = (jobs.price_lines_stream_upsert, jobs.sector_daily_stream, jobs.catalogue_files_stream, jobs.fetch_volume_windows_stream)
+
+
 def _same(a, b):
     assert sorted(rows_of(a.toPandas())) == sorted(rows_of(b.toPandas()))
 
@@ -67,3 +72,22 @@ def test_catalogue_stream_replay_adds_nothing(spark, odd):
     # a fresh checkpoint replays every file; the ledger keeps them out
     catalogue.start_ingest(files, store, tempfile.mkdtemp(prefix="ckpt-")).awaitTermination()
     _same(catalogue.ingested_records(store), exchange.catalogue_files_parse(spark, odd))
+
+
+def test_jobs_read_tables_of_part_files_and_go_on(spark, odd, tmp_path):
+    data, kept = str(tmp_path / "data"), str(tmp_path / "kept")
+    s = Staged(spark, odd)
+    s.sector_map.write.parquet(f"{data}/sector_map.parquet")
+    s.listed_symbols.write.parquet(f"{data}/listed_symbols.parquet")
+    early = F.crc32(F.col("file_path").cast("binary")) % 2 == 0
+    s.catalogue_files.where(early).repartition(3).write.parquet(f"{data}/catalogue_files.parquet")
+    s.price_lines.where(early).repartition(3).write.parquet(f"{data}/price_lines.parquet")
+    first = [job(spark, data, f"{kept}/{job.__name__}").count() for job in JOBS]
+    s.catalogue_files.where(~early).write.mode("append").parquet(f"{data}/catalogue_files.parquet")
+    s.price_lines.where(~early).repartition(2).write.mode("append").parquet(f"{data}/price_lines.parquet")
+    upserted, daily, ingested, hours = [job(spark, data, f"{kept}/{job.__name__}") for job in JOBS]
+    assert all(0 <= n <= df.count() for n, df in zip(first, (upserted, daily, ingested, hours)))
+    _same(upserted, price_files_ingest(spark, odd))
+    assert_same(daily, duck(odd), prices.SECTOR_DAILY_AFTER_STREAM_SQL)
+    _same(ingested, exchange.catalogue_files_parse(spark, odd))
+    assert_same(hours, duck(odd), fetch_windows.HOURLY_FETCH_VOLUME_SQL)
