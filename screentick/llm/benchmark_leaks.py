@@ -13,7 +13,6 @@ in other case, and wording that is mostly numbers and names.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations, islice
@@ -21,9 +20,9 @@ from itertools import combinations, islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from screentick.llm import text_arrays as ta
 from screentick.llm.key_filter import key_filter, may_hold, row_key, without_rows
@@ -39,52 +38,67 @@ _UNITS = frozenset(
     "foot feet yard yards gram grams pound pounds ounce ounces second seconds minute minutes hour hours day days week weeks "
     "month months year years dollar dollars euro euros cent cents percent kmh mph".split()
 )
-_NUMBER = re.compile(r"[^\w]*\d[\d.,:/-]*(?:st|nd|rd|th|%)?[^\w]*")
-_EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-_MOST_KNOWN = 1 << 17
+# As patterns of Arrow, where \p{L} and \p{N} are letters and digits of any script.
+_EDGES = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
+_NUMBER = r"^[^\p{L}\p{N}_]*\p{Nd}[\p{Nd}.,:/-]*(st|nd|rd|th|%)?[^\p{L}\p{N}_]*$"
+_CAPITALISED = r"^\p{Lu}[^\p{Lu}\p{Lt}]*\p{Ll}[^\p{Lu}\p{Lt}]*$"
+_KNOWN_BITS = 19
 
 _NAME, _NUMERIC, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 # Set in the hashes of numbers and units, which may be equal by chance.
 _CHANCE = 1
 
 
-def _template_word(word: str) -> tuple[int, int, int]:
-    """Placeholder (0 for none), hash of the word itself, and whether it ends a sentence."""
-    bare = _EDGES.sub("", word)
-    own = bare.lower().encode()
-    ends = int(word[-1] in ".!?:;" if word else 0)
-    if not bare:
-        return 0, 0, ends
-    if _NUMBER.fullmatch(word):
-        kind = _NUMERIC
-    elif own.decode() in _UNITS:
-        kind = _UNIT
-    elif len(bare) > 1 and bare[0].isupper() and bare[1:].islower():
-        kind = _NAME
-    else:
-        kind = 0
-    chance = _CHANCE if kind in (_NUMERIC, _UNIT) else 0
-    return int(kind), (xxh3_64_intdigest(own) | 3) - 1 + chance, ends
+def _template_words(words: pa.Array) -> np.ndarray:
+    """For each word its placeholder (0 for none), the hash of the word itself, and whether it ends a sentence.
+
+    Words of punctuation only have the hash 0.
+    """
+    bare = pc.replace_substring_regex(words, _EDGES, "")
+    own = pc.utf8_lower(bare)
+    flag = lambda values: values.to_numpy(zero_copy_only=False)
+    number, unit = flag(pc.match_substring_regex(words, _NUMBER)), flag(pc.is_in(own, pa.array(sorted(_UNITS))))
+    kind = np.where(number, _NUMERIC, np.where(unit, _UNIT, np.where(flag(pc.match_substring_regex(bare, _CAPITALISED)), _NAME, 0)))
+    data, borders = ta.text_bytes(own)
+    hashes = (ta.hash_runs(data, borders[:-1], borders[1:]) | np.uint64(3)) - np.uint64(1) + np.where(number | unit, _CHANCE, 0).astype(np.uint64)
+    some = borders[1:] > borders[:-1]
+    ends = flag(pc.match_substring_regex(words, "[.!?:;]$"))
+    return np.stack([np.where(some, kind, 0), np.where(some, hashes, 0), ends], axis=1).astype(np.uint64)
+
+
+class _KnownWords:
+    """Template words met before, in a table of fixed size that their hashes index."""
+
+    def __init__(self):
+        self.keys = np.zeros(1 << _KNOWN_BITS, np.uint64)
+        self.words = np.zeros((1 << _KNOWN_BITS, 3), np.uint64)
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The template word of each run of bytes; those not known are worked out together."""
+        hashes = ta.hash_runs(data, starts, ends)
+        slots = (hashes >> np.uint64(64 - _KNOWN_BITS)).astype(np.int64)
+        found = self.words[slots]
+        missing = np.flatnonzero(self.keys[slots] != hashes)
+        if len(missing):
+            new, one, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            one = missing[one]
+            lengths = ends[one] - starts[one]
+            offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            text = data[ta.ranges(starts[one], lengths)]
+            words = _template_words(pa.StringArray.from_buffers(len(one), pa.py_buffer(offsets), pa.py_buffer(text)))
+            found[missing] = words[back]
+            self.keys[slots[one]], self.words[slots[one]] = new, words
+        return found
 
 
 class _Templates:
     """Template words of a slice of texts; words of punctuation only are left out."""
 
-    _known: dict[int, tuple[int, int, int]] = {}
+    _known = _KnownWords()
 
     def __init__(self, data: np.ndarray, borders: np.ndarray):
         starts, ends, firsts = ta.find_words(data, borders)
-        words, one, back = np.unique(ta.hash_runs(data, starts, ends), return_index=True, return_inverse=True)
-        known = self._known
-        if len(known) > _MOST_KNOWN:
-            known.clear()
-        raw, table = data.tobytes(), []
-        for key, at in zip(words.tolist(), one.tolist()):
-            found = known.get(key)
-            if found is None:
-                found = known[key] = _template_word(raw[starts[at] : ends[at]].decode())
-            table.append(found)
-        kind, own, last = np.array(table, np.uint64).reshape(-1, 3)[back].T
+        kind, own, last = self._known.look_up(data, starts, ends).T
         first = np.ones(len(kind), bool)
         first[1:] = last[:-1] == 1
         first[firsts[:-1][firsts[:-1] < len(kind)]] = True
