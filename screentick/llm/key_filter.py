@@ -7,11 +7,8 @@ of them as the table fills; an exact step must follow.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentick.llm.tables import stored
@@ -52,15 +49,42 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores before those that ``df`` has already."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
+
+
+def split_by_keys(docs: DataFrame, keys: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose 64-bit hash is surely not in the one column of ``keys``, and all others.
+
+    The bit table is joined as rows of 64 bits, at most ``2**BITS / 64`` of
+    them, so it can go to every task and no row of ``docs`` is shuffled.
+    """
+    word, bits = free_names(docs, "word", "bits")
+    slot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - BITS)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    table = keys.groupBy(F.shiftright(slot, 6).alias(word)).agg(F.bit_or(one).alias(bits))
+    own = F.shiftrightunsigned(hashed, 64 - BITS)
+    joined = docs.join(F.broadcast(table), F.shiftright(own, 6) == F.col(word), "left")
+    held = F.coalesce(F.getbit(F.col(bits), own.bitwiseAND(63).cast("int")) == 1, F.lit(False))
+    return joined.filter(~held).drop(word, bits), joined.filter(held).drop(word, bits)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``row_key`` is not in the one column of ``keys``.
 
     Only rows that the filter can't clear are shuffled to the keys.
     """
-    keys = stored(keys.toDF("_key").distinct(), "row-keys")
-    doubtful = may_hold_column(docs.sparkSession, key_filter(keys, "_key"))(row_key())
-    checked = docs.filter(doubtful).join(keys, row_key() == F.col("_key"), "left_anti")
-    return docs.filter(~doubtful).unionByName(checked)
+    (key,) = free_names(docs, "key")
+    keys = stored(keys.toDF(key).distinct(), "row-keys")
+    clear, doubtful = split_by_keys(docs, keys, row_key())
+    return clear.unionByName(doubtful.join(keys, row_key() == F.col(key), "left_anti"))
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
@@ -68,17 +92,6 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
 
     Only rows that the filter can't clear are shuffled.
     """
-    repeated = stored(docs.groupBy(row_key().alias("_key")).count().filter("count > 1").select("_key"), "repeated-rows")
-    doubtful = may_hold_column(docs.sparkSession, key_filter(repeated, "_key"))(row_key())
-    return docs.filter(~doubtful).unionByName(docs.filter(doubtful).dropDuplicates(["doc_id", "text"]))
-
-
-def may_hold_column(spark: SparkSession, table: np.ndarray) -> Callable[[Column], Column]:
-    """``may_hold`` for a column of hashes."""
-    shared = spark.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def check(hashes: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(shared.value, hashes.to_numpy(np.int64)))
-
-    return check
+    keys = docs.select(row_key().alias("key")).groupBy("key").count().filter("count > 1").select("key")
+    clear, doubtful = split_by_keys(docs, stored(keys, "repeated-rows"), row_key())
+    return clear.unionByName(doubtful.dropDuplicates(["doc_id", "text"]))

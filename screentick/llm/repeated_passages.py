@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentick.llm import text_arrays as ta
-from screentick.llm.key_filter import key_filter, may_hold, may_hold_column
+from screentick.llm.key_filter import free_names, key_filter, may_hold, split_by_keys
 from screentick.llm.quality import text_words
 from screentick.llm.tables import corpus_table, id_and_text, stored
 
@@ -140,22 +140,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     docs = docs.drop("n_removed")
     found = stored(repeated_windows(docs, window), "repeated-windows")
-    may_change = may_hold_column(docs.sparkSession, key_filter(found, F.xxhash64("doc_id")))
 
     @F.pandas_udf("text string, n_removed long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = [_cut(text, at, window) for text, at in zip(texts, found)]
         return pd.DataFrame(rows, columns=["text", "n_removed"])
 
-    doubtful = may_change(F.xxhash64(F.col("doc_id").cast("long")))
-    same = docs.filter(~doubtful).withColumn("n_removed", F.lit(0).cast("long"))
-    ids = found.select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
+    same, doubtful = split_by_keys(docs, found.select(F.xxhash64("doc_id")), F.xxhash64(F.col("doc_id").cast("long")))
+    same = same.withColumn("n_removed", F.lit(0).cast("long"))
+    id_, places, rest = free_names(docs, "id_with_repeats", "places_of_repeats", "text_without_repeats")
     changed = (
-        docs.filter(doubtful)
-        .join(ids, F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("_cut", cut("text", "_found"))
-        .withColumn("text", F.col("_cut.text"))
-        .withColumn("n_removed", F.col("_cut.n_removed"))
+        doubtful.join(found.toDF(id_, places), F.col("doc_id") == F.col(id_), "left")
+        .withColumn(rest, cut("text", places))
+        .withColumn("text", F.col(f"{rest}.text"))
+        .withColumn("n_removed", F.col(f"{rest}.n_removed"))
     )
     return same.unionByName(changed.select(same.columns))
 
