@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentick.llm.benchmark_leaks import remove_leaks
-from screentick.llm.key_filter import distinct_rows, row_key, without_rows
+from screentick.llm.key_filter import distinct_rows, free_names, row_key, without_rows
 from screentick.llm.near_duplicates import near_duplicate_classes
 from screentick.llm.packing import pack_documents
 from screentick.llm.repeated_passages import remove_repeated_passages
@@ -47,8 +47,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     others, in an order of their own.
     """
     late = F.shiftrightunsigned(row_key(), 2).bitwiseOR(F.lit(1 << 62))
-    numbered = docs.withColumn("_given", F.col("doc_id")).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), late))
-    cut = remove_repeated_passages(numbered).withColumn("doc_id", F.col("_given"))
+    (given,) = free_names(docs, "given_id")
+    numbered = docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), late))
+    cut = remove_repeated_passages(numbered).withColumn("doc_id", F.col(given))
     changed = F.col("n_removed") > 0
     cut = cut.filter(~changed | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
