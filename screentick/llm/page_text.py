@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from screentick.llm.tables import corpus_table, stored
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>"
+    # Quotes count only behind an equals sign; elsewhere they are ordinary characters.
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 

@@ -244,6 +244,13 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert page_text.page_blocks("") == [] and page_text.text_at([], "/body") == ""
 
 
+def test_quotes_in_tags_count_only_as_values():
+    source = """<article><p data-x=don't title="a > b">One isn't lost.</p><p class = 'x>y' it's>Two</p><p a="1" b='2'>Three</p></article>"""
+    assert page_text.text_at(page_text.page_blocks(source), None) == "One isn't lost.\n\nTwo\n\nThree"
+    # A tag that never ends is read in one go, however many values it has.
+    assert page_text.page_blocks("<p " + "a=\"b\" " * 5000) is not None
+
+
 def test_wrappers_named_like_asides_keep_the_page():
     article = "<article><h1>Head</h1><p>Some longer text about the river.</p></article>"
     plain = "<div class=text><p>Some longer text about the river.</p></div><div class=sidebar><p>Aside</p></div>"
