@@ -15,12 +15,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentick.llm.tables import corpus_table, id_and_text
+from screentick.llm.tables import corpus_table, id_and_text, stored
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
-MOST_TRAINING_ROWS = 50_000
+# Texts to learn each language from.
+MOST_TRAINING_ROWS = 10_000
 SMOOTHING = 0.5
 # Neighbouring n-grams repeat each other, so a text counts as this many at most.
 EVIDENCE_NGRAMS = 100
@@ -62,13 +63,16 @@ def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def train_language_model(rows: DataFrame, most_rows: int = MOST_TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each bucket in each language.
 
-    ``rows`` has ``doc_id``, ``text`` and ``lang``. About ``most_rows`` of them
-    are used, chosen by a hash of their id; rows without text or language never.
+    ``rows`` has ``doc_id``, ``text`` and ``lang``. About ``most_rows`` of each
+    language are used, or all if it has fewer, chosen by a hash of their id and
+    text. Rows without text or language never are.
     """
-    rows = rows.filter("text is not null and lang is not null")
-    total = rows.count()
-    if total > most_rows:
-        rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * most_rows / total))
+    rows = rows.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
+    # Hashes lie evenly between -2**63 and 2**63.
+    share = F.least(F.lit(1.0), most_rows / F.count("*"))
+    limits = rows.groupBy("lang").agg(((share * 2 - 1) * 2.0**63).alias("limit"))
+    # Written first, so that Spark knows how few there are and sends them to the texts.
+    rows = rows.join(stored(limits, "language-limits"), "lang").filter(F.xxhash64("doc_id", "text").cast("double") <= F.col("limit"))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

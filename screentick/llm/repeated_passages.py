@@ -124,7 +124,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     shared = key_filter(in_two(_anchor_hashes(docs, window)), "hash")
     windows = _candidate_windows(docs, window, shared)
-    repeated = windows.join(in_two(windows), "hash").filter("doc_id > first_id")
+    # Written first: Spark then knows its size, and can split a very common window when it joins.
+    firsts = stored(in_two(windows), "first-documents")
+    repeated = windows.join(firsts, "hash").filter("doc_id > first_id")
     by_text = repeated.groupBy("doc_id", F.shiftright("place", 32).alias("text_key")).agg(
         F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("places")
     )

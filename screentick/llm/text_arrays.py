@@ -3,7 +3,8 @@
 A batch of texts is one run of UTF-8 bytes, so words can be found and hashed
 for all texts at once, without a Python string per word. Work is cut into
 slices of about half a megabyte (always at text borders), which bounds the memory of
-the temporary arrays; only a single longer text makes a longer slice.
+the temporary arrays; only a single longer text makes a longer slice. Hashing cuts
+such a text into stretches, so the tables a process keeps don't grow with it.
 
 A word is a run of bytes other than space and the controls 0x09 to 0x0D.
 Hashes are 64-bit polynomials of random byte values, the same in every process.
@@ -18,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 500_000
+# Bytes or words that are hashed at once.
+STRETCH = 1 << 20
 
 # The C library's call that returns freed memory, where it has one.
 _TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -93,8 +96,32 @@ def slices(borders: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes ``data[start:end]``; runs are in order and apart."""
-    if len(starts) == 0:
-        return np.zeros(0, np.uint64)
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        origin = starts[first]
+        last = int(np.searchsorted(ends, origin + STRETCH, "right"))
+        if last > first:
+            part = slice(first, last)
+            hashes[part] = _hash_stretch(data[origin : ends[last - 1]], starts[part] - origin, ends[part] - origin)
+        else:  # a single longer run
+            last = first + 1
+            hashes[first] = _hash_long_run(data[origin : ends[first]])
+        first = last
+    return hashes
+
+
+def _hash_long_run(data: np.ndarray) -> np.uint64:
+    total = len(data)
+    _BYTE_POWERS.reach(STRETCH)
+    for at in range(0, len(data), STRETCH):
+        part = _BYTE_VALUES[data[at : at + STRETCH]]
+        part *= _BYTE_POWERS.up[: len(part)]
+        total += int(part.sum()) * pow(int(_MULTIPLIER), at, 1 << 64)
+    return mix(np.array([total % (1 << 64)], np.uint64))[0]
+
+
+def _hash_stretch(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     _BYTE_POWERS.reach(len(data) + 1)
     values = _BYTE_VALUES[data]
     values *= _BYTE_POWERS.up[: len(data)]
@@ -126,6 +153,9 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
+    if count > STRETCH:
+        parts = range(0, count, STRETCH)
+        return np.concatenate([window_hashes(words[at : at + STRETCH + size - 1], size) for at in parts])
     _WORD_POWERS.reach(len(words) + 1)
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * _WORD_POWERS.up[: len(words)], out=sums[1:])

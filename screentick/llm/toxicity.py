@@ -6,8 +6,8 @@ ordinary one holds toxic wording; the bytes gained are turned into a score by
 how often labelled texts reach that gain.
 
 Toxic texts are mostly ordinary prose, so a dictionary of all of it would tell
-little. The toxic dictionary holds the words whose beginnings are far commoner
-in toxic texts. Ordinary text stands behind them, the same as in the ordinary
+little. The toxic dictionary holds the words of toxic texts whose beginnings are far
+commoner there. Ordinary text stands behind them, the same as in the ordinary
 dictionary, so that both compress ordinary wording equally. It includes the
 ordinary windows that looked most toxic in a first round.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from screentick.llm.tables import corpus_table, id_and_text
 
 # Labelled texts to learn from, and the longest one, in characters.
-MOST_TEXTS = 12_000
+MOST_TEXTS = 8_000
 LONGEST_TEXT = 20_000
 WINDOW_BYTES = 96
 THRESHOLD = 0.7
@@ -63,6 +63,11 @@ def _windows(text: str) -> list[bytes]:
     return found
 
 
+def _stem(word: str) -> str:
+    """A word's beginning; a space ends shorter words."""
+    return f"{word} "[:_STEM_CHARS]
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         window_log=17,
@@ -92,21 +97,28 @@ class _Gains:
         return min(_MOST_GAIN, max((self.of(window) for window in _windows(text)), default=0))
 
 
-def fit_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel | None:
+def _trained(samples: list[bytes]) -> bytes:
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=32, d=8).as_bytes()
+    except zstandard.ZstdError:  # too few samples to train on: they are the dictionary
+        return b"".join(samples)[-_DICTIONARY_BYTES:]
+
+
+def fit_toxicity(labelled: list[tuple[str, int]], totals: tuple[int, int] | None = None) -> ToxicityModel | None:
     """Learn from distinct texts and their labels (1 is toxic).
 
-    Without both kinds of text, or without wording that sets them apart, there
-    is no model.
+    ``totals`` are the numbers of ordinary and toxic texts that the given ones
+    stand for, so that scores don't depend on how many were sampled; by default
+    they stand for themselves. Without both kinds of text, or without wording
+    that sets them apart, there is no model.
     """
     texts = [[text for text, label in labelled if bool(label) == toxic] for toxic in (False, True)]
     if not all(texts):
         return None
-    words, stems = [Counter(), Counter()], [Counter(), Counter()]
+    stems = [Counter(), Counter()]
     for kind in (0, 1):
         for text in texts[kind]:
-            found = {f"{word} " for word in text.lower().split()}
-            words[kind].update(found)
-            stems[kind].update({word[:_STEM_CHARS] for word in found})
+            stems[kind].update({_stem(word) for word in text.lower().split()})
     shares = [1 / len(texts[0]), 1 / len(texts[1])]
     least = max(2, _LEAST_SHARE * len(texts[1]))
     ratio = min(_LEAST_RATIO, len(texts[0]))
@@ -115,51 +127,54 @@ def fit_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel | None:
         for stem, n in stems[1].items()
         if n >= least and n * shares[1] > ratio * (stems[0][stem] + 0.5) * shares[0]
     }
-    toxic_words = sorted((word for word in words[1] if word[:_STEM_CHARS] in marked), key=lambda word: (-words[1][word], word))
-    if not toxic_words:
+    if not marked:
         return None
+    words = Counter(word for text in texts[1] for word in set(text.lower().split()) if _stem(word) in marked)
     # Matches cost least near a dictionary's end, so the commonest words come last.
-    toxic = b" " + "".join(reversed(toxic_words)).encode()[-_DICTIONARY_BYTES // 2 :]
+    toxic_words = sorted(words, key=lambda word: (words[word], word))
+    toxic = f" {' '.join(toxic_words)} ".encode("utf-8", "replace")[-_DICTIONARY_BYTES // 2 :]
 
-    samples = [window for text in texts[0][:3000] for window in _windows(text)[:40]]
-    try:
-        ordinary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=32, d=8).as_bytes()
-    except zstandard.ZstdError:  # too few samples to train on: they are the dictionary
-        ordinary = b"".join(samples)[-_DICTIONARY_BYTES:]
+    # One half of the ordinary texts trains the dictionary, the other shows what it lacks.
+    ordinary = _trained([window for text in texts[0][::2] for window in _windows(text)])
     gains = _Gains(ordinary, toxic + ordinary)
     hard: Counter = Counter()
-    for text in texts[0][-3000:]:
+    for text in texts[0][1::2]:
         for window in _windows(text):
             if (gain := gains.of(window)) > 0:
                 hard[window] = gain
     ordinary += b"".join(window for window, _ in sorted(hard.items(), key=lambda x: (-x[1], x[0]))[:_HARD_WINDOWS])
     gains = _Gains(ordinary, toxic + ordinary)
 
-    reached = [Counter(gains.most(text) for text in texts[kind][:4000]) for kind in (0, 1)]
+    reached = [Counter(gains.most(text) for text in texts[kind]) for kind in (0, 1)]
+    weights = [total / len(texts[kind]) for kind, total in enumerate(totals or map(len, texts))]
     scores, best = [], 0.0
     for gain in range(_MOST_GAIN + 1):
-        # Among the labelled texts with at least this gain, the share of toxic ones.
-        above = [sum(n for g, n in reached[kind].items() if (g >= gain if gain else g <= 0)) for kind in (0, 1)]
-        best = max(best, (above[1] + 0.1) / (above[0] + above[1] + 0.2))
+        # Among all labelled texts with this gain, the share of toxic ones; a higher gain never scores lower.
+        mine = [weights[kind] * sum(n for g, n in reached[kind].items() if max(0, g) == gain) for kind in (0, 1)]
+        best = max(best, (mine[1] + 0.1) / (mine[0] + mine[1] + 0.2))
         scores.append(best + (1 - best) * 0.01 * gain)
     return ToxicityModel(ordinary, toxic + ordinary, tuple(scores))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> list[tuple[str, int]]:
-    """A bounded sample of distinct labelled texts, the same for the same rows.
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, most: int = MOST_TEXTS, longest: int = LONGEST_TEXT
+) -> tuple[list[tuple[str, int]], tuple[int, int]]:
+    """A bounded sample of distinct labelled texts, and how many rows are labelled ordinary and toxic.
 
     ``most`` rows are chosen by a hash of their id, half of them toxic if there
-    are so many.
+    are so many; of these, texts of more than ``longest`` characters are left
+    out. The same rows always give the same sample.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null")
     chosen = [
         labels.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for kind in (0, 1)
     ]
-    texts = id_and_text(docs).filter(F.length("text").between(1, LONGEST_TEXT))
+    totals = labels.agg(F.count_if("toxic = 0"), F.count_if("toxic = 1")).first()
+    texts = id_and_text(docs).filter(F.length("text").between(1, longest))
     # At most ``most`` ids, so their size is bounded.
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "toxic").collect()
     distinct = {row.text: int(row.toxic) for row in sorted(rows, key=lambda row: (row.doc_id, row.text))}
-    return list(distinct.items())
+    return list(distinct.items()), tuple(totals)
 
 
 def score_toxicity(
@@ -187,5 +202,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_toxicity(labelled_texts(docs, labels.filter(~held_out)))
+    model = fit_toxicity(*labelled_texts(docs, labels.filter(~held_out)))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

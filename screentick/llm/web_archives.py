@@ -77,8 +77,9 @@ def write_archives(
     )
     long_enough = F.octet_length(F.coalesce("html", F.lit(""))) >= revisit_from_bytes
     digests = stored(page_digests(pages.filter(long_enough & F.col("page_id").isNotNull())), "page-digests")
-    latest = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
-    # Written first, so that Spark knows its size when it joins it to the payloads.
+    ends = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("original"))
+    # Both tables are written first: Spark then knows their sizes, and can split a very common payload when it joins.
+    latest = stored(ends.filter("first < original").select("digest", "original"), "repeated-payloads")
     # An id may have several payloads, so each revisit is known by its digest too.
     repeats = digests.join(latest, "digest").filter("page_id < original").select("page_id", "digest", "original").distinct()
     originals = F.map_from_entries(F.collect_list(F.struct("digest", "original"))).alias("originals")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,6 +23,7 @@ from screentick.llm import (
     page_text,
     quality,
     repeated_passages,
+    text_arrays,
     token_files,
     toxicity,
     web_archives,
@@ -60,6 +64,16 @@ def test_cached_token_ids_equal_the_tokenizers(rows):
         assert ids[borders[i] : borders[i + 1]].tolist() == expected, text
 
 
+def plain_ids(rows):
+    """Ids of each whole text as the tokenizer itself gives them, and the end id."""
+    plain = Tokenizer.from_file(default_tokenizer())
+    return {i: plain.encode(text or "", add_special_tokens=False).ids + [0] for i, text, *_ in rows}
+
+
+def checksum(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_packing_fills_sequences_without_holes(docs, rows):
     got = packing.pack_documents(docs, default_tokenizer(), sequence_tokens=256).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)
@@ -78,6 +92,8 @@ def test_packing_fills_sequences_without_holes(docs, rows):
         assert all(length == 256 for _, _, length in parts[1:])
         assert [start for _, start, _ in parts] == [sum(x[2] for x in parts[:i]) for i in range(len(parts))]
     assert len(sequences) <= 1.1 * sum(r.length for r in got) / 256 + 1
+    ids = plain_ids(rows)
+    assert all(r.ids_crc32 == checksum(ids[r.doc_id][r.start : r.start + r.length]) for r in got)
 
 
 def test_best_fit_takes_the_smallest_gap():
@@ -95,11 +111,13 @@ def test_token_file_round_trip(many):
     assert (found == ids).all()
 
 
-def test_token_files_keep_id_order(spark, docs, tmp_path):
+def test_token_files_keep_id_order(spark, docs, rows, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "ids"), default_tokenizer(), file_tokens=500)
     got = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
     assert [r.doc_id for r in got] == list(range(docs.count()))
     assert [r.start for r in got] == [sum(x.n_tokens for x in got[:i]) for i in range(len(got))]
+    ids = plain_ids(rows)
+    assert [(r.n_tokens, r.ids_crc32) for r in got] == [(len(ids[r.doc_id]), checksum(ids[r.doc_id])) for r in got]
 
 
 def test_archives_survive_segments_and_record_lines(spark, tmp_path):
@@ -113,6 +131,7 @@ def test_archives_survive_segments_and_record_lines(spark, tmp_path):
         if own[-1].record_type == "response":
             assert b"".join(bytes(c.data) for c in own).decode() == (text or "")
         assert own[-1].payload_bytes == len((text or "").encode()) and own[-1].last
+        assert own[-1].payload_digest == base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
     assert {c.page_id: c.refers_to for c in chunks if c.record_type == "revisit"} == {4: 5, 6: 7}
 
 
@@ -140,6 +159,48 @@ def test_repeated_passages_match_brute_force(docs, rows):
         assert words(got[i].text) == [x for k, x in enumerate(w) if k not in gone]
 
 
+def test_a_very_common_passage_is_split_over_tasks(spark):
+    passage = " ".join(random.Random(8).choices(WORDS, k=50))
+    docs = spark.createDataFrame([(i, f"{passage} {i}") for i in range(4000)], "doc_id long, text string").repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeated_passages.repeated_windows(docs)
+        assert len(found.collect()) == 3999
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_hashes_of_long_texts_do_not_depend_on_stretches(monkeypatch):
+    data = np.frombuffer(b"one two three " * 50 + b"x" * 300 + b" one two", np.uint8)
+    borders = np.array([0, len(data)])
+    starts, ends, _ = text_arrays.find_words(data, borders)
+    words = text_arrays.hash_runs(data, starts, ends)
+    windows = text_arrays.window_hashes(words, 5)
+    assert words[0] == words[-2] == words[3] and len(set(words.tolist())) == 4
+    monkeypatch.setattr(text_arrays, "STRETCH", 16)
+    assert (text_arrays.hash_runs(data, starts, ends) == words).all()
+    assert (text_arrays.window_hashes(words, 5) == windows).all()
+
+
+def test_every_language_is_learned_from_as_many_texts(spark):
+    rows = [(i, "the river and the stone", "en") for i in range(3000)] + [(i, "der Fluss und der Stein", "de") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs, most_rows=40)
+    assert model[0] == ["de", "en"]
+    odd = spark.createDataFrame([(1, "der Stein und"), (2, "the stone and")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.identify_language(odd, model).orderBy("doc_id").collect()] == ["de", "en"]
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     sets = {i: frozenset(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) for i, t, *_ in rows if (w := words(t))}
     links = {i: {j for j in sets if j != i and len(s & sets[j]) >= 0.8 * len(s | sets[j])} for i, s in sets.items()}
