@@ -22,7 +22,7 @@ from screentick.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't toxic; learned from the labelled ones."""
-    model = fit_toxicity(labelled_texts(docs, corpus_table(spark, data_dir, "labels")))
+    model = fit_toxicity(*labelled_texts(docs, corpus_table(spark, data_dir, "labels")))
     scored = score_toxicity(docs.select(row_key().alias("key"), "text"), model, id_col="key")
     return without_rows(docs, scored.filter("predicted = 1").select("doc_id"))
 
