@@ -38,16 +38,17 @@ def allowed_symbols(sector_map: DataFrame) -> DataFrame:
     return sector_map.where(F.col("Symbol").isNotNull()).select("Symbol").distinct()
 
 
-def candidate_price_lines(price_lines: DataFrame, sector_map: DataFrame) -> DataFrame:
+def candidate_price_lines(price_lines: DataFrame, sector_map: DataFrame, listed: bool = True) -> DataFrame:
     """Lines the stocks load considers: stocks/NAME.csv, allow-listed, valid date.
 
     Adds ``Stock_ID`` and the parsed ``Day``; keeps the line identity columns.
+    With ``listed`` false, the lines of all tickers that aren't on the allow-list.
     """
     # The prefix test is pushed into the Parquet scan; the exact pattern follows.
     lines = price_lines.where(F.col("file_path").startswith("stocks/") & F.col("Date").isNotNull())
     lines = lines.withColumn("Stock_ID", stock_file_ticker("file_path")).where(F.col("Stock_ID").isNotNull())
     allow = allowed_symbols(sector_map).withColumnRenamed("Symbol", "Stock_ID")
-    lines = lines.join(allow, "Stock_ID", "left_semi")
+    lines = lines.join(allow, "Stock_ID", "left_semi" if listed else "left_anti")
     return lines.withColumn("Day", iso_date("Date")).where(F.col("Day").isNotNull())
 
 
@@ -55,17 +56,17 @@ def latest_line_order() -> list:
     return [F.col("fetched_at").desc(), F.col("line_no").desc()]
 
 
-def load_stocks(price_lines: DataFrame, sector_map: DataFrame) -> DataFrame:
+def price_values() -> list:
+    """The six value columns of ``stocks`` from a price line."""
+    return [*[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], whole_number("Volume").alias("Volume")]
+
+
+def load_stocks(price_lines: DataFrame, sector_map: DataFrame, listed: bool = True) -> DataFrame:
     """One row per (Stock_ID, Date): the latest fetched line, then the larger line_no."""
-    lines = candidate_price_lines(price_lines, sector_map)
+    lines = candidate_price_lines(price_lines, sector_map, listed)
     w = Window.partitionBy("Stock_ID", "Day").orderBy(*latest_line_order())
     latest = lines.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-    return latest.select(
-        "Stock_ID",
-        F.col("Day").alias("Date"),
-        *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS],
-        whole_number("Volume").alias("Volume"),
-    )
+    return latest.select("Stock_ID", F.col("Day").alias("Date"), *price_values())
 
 
 # Reference SQL for DuckDB over the raw tables: the stocks table.
