@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentick.session import scratch_path
+from screentick.session import stored
 
+__all__ = ["bound_batches", "corpus_table", "id_and_text", "stored"]
 
 # Rows that go to a Python task at once. Texts are long, and Spark's own default suits numbers.
 BATCH_ROWS = 1000
@@ -24,17 +25,6 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the session's checkpoint folder and read it back.
-
-    The table survives lost executors, is computed once however often it is
-    used, and has a known size, so Spark can choose joins by it.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id (as a long) and the text, so that other columns can't clash."""
     bound_batches(docs.sparkSession)
