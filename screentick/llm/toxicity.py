@@ -169,7 +169,7 @@ def labelled_texts(
     chosen = [
         labels.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for kind in (0, 1)
     ]
-    totals = labels.agg(F.count_if("toxic = 0"), F.count_if("toxic = 1")).first()
+    totals = labels.agg(*(F.count_if(F.col("toxic") == kind) for kind in (0, 1))).first()
     texts = id_and_text(docs).filter(F.length("text").between(1, longest))
     # At most ``most`` ids, so their size is bounded.
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "toxic").collect()

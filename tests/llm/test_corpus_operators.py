@@ -355,6 +355,15 @@ def test_toxicity_held_out_accuracy(spark):
     assert toxicity.fit_toxicity([("only ordinary", 0)]) is None
 
 
+def test_labelled_texts_are_a_bounded_sample_with_full_counts(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(40)] + [(50, "x" * 30), (51, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 6)) for i in range(40)] + [(50, 1), (51, 0), (60, None), (None, 1)], "doc_id long, toxic int")
+    every, totals = toxicity.labelled_texts(docs, labels, longest=20)
+    assert totals == (35, 7) and sorted(every) == sorted((f"text {i}", int(i < 3)) for i in range(20))
+    some, totals = toxicity.labelled_texts(docs, labels, most=8, longest=20)
+    assert totals == (35, 7) and len(some) <= 8 and set(some) < set(every)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
