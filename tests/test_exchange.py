@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import glob
 import io
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from screentick.plans import exchange, maintenance
 from screentick.plans.ingest import warehouse_store
 from screentick.plans.staging import Staged
+from screentick.sinks import files
 from screentick.sources import catalogue_csv
 from tests.oracle import assert_same, duck, rows_of
 
@@ -129,6 +132,23 @@ def test_export_writes_every_table(spark, odd):
     assert len(out) == 8 and out["Dim_Time"].Columns == 6
 
 
+def test_export_of_repeated_rows_is_whole_and_small(spark):
+    store = warehouse_store(spark)
+    rows = [(1, 'a "b",\nc', 25_001), (2, None, 3), (3, "", 1), (4, " x ", 0)]
+    schema = "id int, `a,b` string, _repeats long"
+    store.replace(spark.createDataFrame(rows, schema).repartition(3), "packed")
+    store.replace(spark.createDataFrame([], schema), "none")
+    folder = f"{store.root}-export"
+    report = {r.Table_Name: (r.Rows_Written, r.Columns) for r in exchange.export_store_csv(store, folder).collect()}
+    assert report == {"packed": (25_005, 2), "none": (0, 2)}
+    back = files.read_csv(spark, f"{folder}/packed", store.read("packed").schema)
+    assert {tuple(r) for r in back.groupBy("id", "`a,b`").count().collect()} == {
+        (1, 'a "b",\nc', 25_001), (2, None, 3), (3, "", 1)
+    }
+    written = glob.glob(f"{folder.removeprefix('file:')}/packed/part-*")
+    assert all(p.endswith(".csv.gz") for p in written) and sum(map(os.path.getsize, written)) < 10_000
+
+
 def test_required_columns(spark, odd):
     got = exchange.audit_required_columns(spark, odd).collect()
     assert len(got) == 18 and not any(r.Present for r in got)
