@@ -149,6 +149,20 @@ def test_export_of_repeated_rows_is_whole_and_small(spark):
     assert all(p.endswith(".csv.gz") for p in written) and sum(map(os.path.getsize, written)) < 10_000
 
 
+def test_tickers_share_files_of_the_per_file_load(spark):
+    store = warehouse_store(spark)
+    lines = spark.range(6000).selectExpr(
+        "concat('stocks/', if(id < 3000, 'HOT', concat('T', id % 300)), '.csv') AS file_path",
+        "timestamp_seconds(id) AS fetched_at", "id AS line_no", "if(id = 3007, 'x', '2020-01-02') AS Date", "1.5D AS Close",
+    )
+    report = {r.Table_Name: (r.Lines, r.Loaded, r.Rejected) for r in exchange.load_per_file(lines.repartition(4), store).collect()}
+    assert len(report) == 301 and report["prices_HOT"] == (3000, 3000, 0) and report["prices_T7"] == (10, 9, 1)
+    by_file = store.read("prices_by_ticker").groupBy(F.input_file_name().alias("file")).agg(F.collect_set("Stock_ID").alias("ids"))
+    ids = [set(r.ids) for r in by_file.collect()]
+    assert len(ids) <= 16 and sum("T7" in x for x in ids) == 1
+    assert sorted(r.line_no for r in exchange.ticker_table(store, "prices_T7").collect()) == list(range(3307, 6000, 300))
+
+
 def test_required_columns(spark, odd):
     got = exchange.audit_required_columns(spark, odd).collect()
     assert len(got) == 18 and not any(r.Present for r in got)
